@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what some queries return, over the raw input tables.
+
+Each statement reads the raw tables (``dump_pages``, ``dump_revisions``, ...)
+as views of the same names.  The test suite compares the Spark result of each
+query with its statement; queries whose result SQL cannot state (IP lookup,
+geometry, dump parsing, sizes) are tested against brute-force models instead.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
