@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def wiki_name(code: Column | str) -> Column:
@@ -42,20 +40,27 @@ def mysql_unescape(quoted_body: Column) -> Column:
     ).otherwise(quoted_body)
 
 
-@F.pandas_udf(StringType())
-def _decode_dropping_invalid(raw: pd.Series) -> pd.Series:
-    return raw.map(lambda b: None if b is None else bytes(b).decode("utf-8", errors="ignore"))
+#: Well-formed UTF-8 byte sequences (Unicode Table 3-7), written over upper-case hex pairs.
+UTF8_SEQUENCE_HEX = (
+    "[0-7][0-9A-F]"
+    "|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]"
+    "|E0[AB][0-9A-F][89AB][0-9A-F]"
+    "|(?:E[1-9A-CEF])[89AB][0-9A-F][89AB][0-9A-F]"
+    "|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+)
 
 
-def strip_invalid_utf8(df: DataFrame, binary_col: str, text_col: str = "text") -> DataFrame:
-    """Add ``text_col``: ``binary_col`` decoded as UTF-8 with invalid bytes deleted.
+def drop_invalid_utf8(raw: Column | str) -> Column:
+    """Decode binary as UTF-8, deleting every byte that is not part of a valid sequence.
 
-    Valid values are decoded on the JVM.  Only the rare values that fail
-    ``is_valid_utf8`` go through a vectorised Python helper, which deletes every
-    byte that is not part of a valid UTF-8 sequence and keeps the rest in order
-    (a genuine U+FFFD in the input survives, unlike a replace-then-strip).
+    Valid values are decoded directly.  For the rare invalid ones the bytes
+    are scanned as hex pairs: each well-formed sequence is kept and any other
+    single byte is dropped, so the kept bytes stay in order and a genuine
+    U+FFFD in the input survives.
     """
-    valid = F.is_valid_utf8(F.col(binary_col))
-    good = df.where(valid).withColumn(text_col, F.col(binary_col).cast("string"))
-    bad = df.where(~valid).withColumn(text_col, _decode_dropping_invalid(F.col(binary_col)))
-    return good.unionByName(bad)
+    b = F.col(raw) if isinstance(raw, str) else raw
+    kept = F.regexp_replace(F.hex(b), F.lit(f"({UTF8_SEQUENCE_HEX})|[0-9A-F]{{2}}"), F.lit("$1"))
+    return F.when(F.is_valid_utf8(b), b.cast("string")).otherwise(F.unhex(kept).cast("string"))

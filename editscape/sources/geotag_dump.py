@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editscape.functions.text import mysql_unescape, strip_invalid_utf8
+from editscape.functions.text import drop_invalid_utf8, mysql_unescape
 
 #: Start of the dump lines that hold geotag rows.
 INSERT_PREFIX = "INSERT INTO `geo_tags` VALUES "
@@ -35,7 +35,7 @@ _COORD = r"^[+-]?[0-9]{1,3}(\.[0-9]{1,8})?$"
 
 def dump_text(dump: DataFrame) -> DataFrame:
     """wiki, line_no, text, removed: each dump line as UTF-8 with invalid bytes deleted."""
-    decoded = strip_invalid_utf8(dump.select("wiki", "line_no", "line"), "line", "text")
+    decoded = dump.select("wiki", "line_no", "line", drop_invalid_utf8("line").alias("text"))
     return decoded.select(
         "wiki", "line_no", "text",
         (F.octet_length("line") - F.octet_length("text")).cast("int").alias("removed"),
