@@ -89,7 +89,7 @@ class EditionStore:
         path = f"{self.root}/{relation}/run={run}"
         keep = rows.where(F.col("wiki").isin(wikis)) if wikis else rows.where(F.lit(False))
         keep.write.partitionBy("wiki").parquet(path)
-        written = self.spark.read.parquet(path).groupBy("wiki").agg(F.count(F.lit(1)).alias("rows"))
+        written = self.spark.read.schema(keep.schema).parquet(path).groupBy("wiki").agg(F.count(F.lit(1)).alias("rows"))
         listed = self.spark.createDataFrame([(w,) for w in wikis], "wiki string")
         counts = listed.join(written, "wiki", "left").select(
             F.lit(relation).alias("relation"), "wiki", F.lit(run).alias("run"),
@@ -105,7 +105,7 @@ class EditionStore:
         run = run or new_run_id()
         path = f"{self.root}/_global/{relation}/run={run}"
         rows.write.parquet(path)
-        n = self.spark.read.parquet(path).count()
+        n = self.spark.read.schema(rows.schema).parquet(path).count()
         commit = self.spark.createDataFrame(
             [(relation, None, run, n, int(time.time() * 1000), "global")], COMMIT_SCHEMA
         )
