@@ -1,9 +1,162 @@
 """DuckDB SQL stating what some queries return, over the raw input tables.
 
-Each statement reads the raw tables (``dump_pages``, ``dump_revisions``, ...)
-as views of the same names.  The test suite compares the Spark result of each
-query with its statement; queries whose result SQL cannot state (IP lookup,
-geometry, dump parsing, sizes) are tested against brute-force models instead.
+Each statement reads the raw tables (``dump_pages``, ``dump_revisions``,
+``wiki_catalog``) as views of the same names and states a query's result
+independently of the Spark plan: plain window functions for document order,
+plain ``GROUP BY`` for the rollups.  The test suite compares the Spark result
+of each query with its statement.  Queries whose result SQL cannot state
+simply (IP lookup, geometry, dump parsing, stored sizes, sketches) are tested
+against brute-force models instead.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+#: Distinct pages and revisions, and the history relation in document order.
+HISTORY_CTE = """
+pages AS (
+  SELECT wiki, page_id, any_value(ns) AS ns, any_value(title) AS title, any_value(redirect) AS redirect
+  FROM dump_pages GROUP BY wiki, page_id),
+revs AS (
+  SELECT wiki, rev_id, any_value(page_id) AS page_id, any_value(seq) AS seq, any_value(rev_timestamp) AS ts,
+         any_value(contributor) AS c, any_value(sha1) AS sha1
+  FROM dump_revisions GROUP BY wiki, rev_id),
+history AS (
+  SELECT r.wiki, p.ns, r.page_id AS page, r.seq, r.rev_id AS revision, r.c.id AS contributor, r.c.ip AS ip,
+         CASE WHEN regexp_full_match(r.ts, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+              THEN try_strptime(r.ts, '%Y-%m-%dT%H:%M:%SZ') END AS "timestamp",
+         nullif(r.sha1, '') AS sha1
+  FROM revs r JOIN pages p USING (wiki, page_id)),
+page_stats AS (
+  SELECT wiki, ns, page, min("timestamp") AS created_at, count(*) AS num_revisions
+  FROM history GROUP BY wiki, ns, page)
+"""
+
+#: Editors, revert events, mutual pairs and page scores, per the controversy definition.
+CONTROVERSY_CTE = """
+ident AS (
+  SELECT wiki, page, seq, revision, coalesce(CAST(contributor AS VARCHAR), ip, '') AS editor, sha1 FROM history),
+keyed AS (
+  SELECT *, lag(sha1) OVER (PARTITION BY wiki, page ORDER BY seq) AS k FROM ident),
+matched AS (
+  SELECT wiki, page, seq, revision, editor AS reverter,
+         lag(editor) OVER w AS reverted, lag(seq) OVER w AS reverted_seq
+  FROM keyed WHERE k IS NOT NULL
+  WINDOW w AS (PARTITION BY wiki, page, k ORDER BY seq)),
+events AS (SELECT * FROM matched WHERE reverted_seq IS NOT NULL),
+edit_counts AS (SELECT wiki, page, editor, count(*) AS edits FROM ident GROUP BY wiki, page, editor),
+pair_counts AS (SELECT wiki, page, reverter, reverted, count(*) AS n FROM events GROUP BY ALL),
+both_ways AS (
+  SELECT wiki, page, least(reverter, reverted) AS a, greatest(reverter, reverted) AS b, sum(n) AS n
+  FROM pair_counts WHERE reverter <> reverted GROUP BY ALL HAVING count(*) = 2),
+mutual AS (
+  SELECT m.wiki, m.page, m.a, m.b, CAST(m.n AS BIGINT) AS n, least(ea.edits, eb.edits) AS w
+  FROM both_ways m
+  JOIN edit_counts ea ON ea.wiki = m.wiki AND ea.page = m.page AND ea.editor = m.a
+  JOIN edit_counts eb ON eb.wiki = m.wiki AND eb.page = m.page AND eb.editor = m.b),
+mutual_users AS (
+  SELECT wiki, page, count(DISTINCT e) AS num_users
+  FROM (SELECT wiki, page, a AS e FROM mutual UNION ALL SELECT wiki, page, b FROM mutual) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY wiki, page ORDER BY n DESC, w DESC, a, b) AS rk FROM mutual),
+weighted AS (
+  SELECT wiki, page, coalesce(sum(CASE WHEN rk > 1 THEN n * w END), 0) AS s FROM ranked GROUP BY ALL),
+scores AS (
+  SELECT p.wiki, p.ns, p.page_id AS page,
+         CAST(coalesce(u.num_users * wt.s, 0) AS BIGINT) AS controversy_score
+  FROM pages p
+  LEFT JOIN weighted wt ON wt.wiki = p.wiki AND wt.page = p.page_id
+  LEFT JOIN mutual_users u ON u.wiki = p.wiki AND u.page = p.page_id)
+"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(c.strip() for c in ctes) + "\n"
+
+
+_H = _with(HISTORY_CTE)
+_C = _with(HISTORY_CTE, CONTROVERSY_CTE)
+
+ORACLE_SQL: dict[str, str] = {
+    "revision_history": _H + "SELECT * FROM history",
+    "revision_time": """
+SELECT wiki, rev_id, ts AS "timestamp", CAST(year(ts) AS INTEGER) AS year FROM (
+  SELECT wiki, rev_id, CASE WHEN regexp_full_match(any_value(rev_timestamp), '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+         THEN try_strptime(any_value(rev_timestamp), '%Y-%m-%dT%H:%M:%SZ') END AS ts
+  FROM dump_revisions GROUP BY wiki, rev_id)""",
+    "page_stats": _H + "SELECT * FROM page_stats",
+    "wiki_page_counts": _H
+    + "SELECT wiki, count(*) AS num_pages, count(*) FILTER (WHERE ns = 0) AS num_articles FROM page_stats GROUP BY wiki",
+    "page_years": _H
+    + """, last AS (SELECT max(year(created_at)) AS y FROM page_stats)
+SELECT CAST(g.year AS INTEGER) AS year, s.wiki, s.page, g.year = year(s.created_at) AS is_first_year
+FROM page_stats s, last, LATERAL (SELECT unnest(range(year(s.created_at), last.y + 1)) AS year) g""",
+    "wiki_year_new_pages": _H
+    + """, last AS (SELECT max(year(created_at)) AS y FROM page_stats),
+py AS (
+  SELECT g.year, s.wiki, s.page, s.ns, g.year = year(s.created_at) AS first
+  FROM page_stats s, last, LATERAL (SELECT unnest(range(year(s.created_at), last.y + 1)) AS year) g)
+SELECT wiki, CAST(year AS INTEGER) AS year, count(*) FILTER (WHERE first) AS new_pages, count(*) AS existing_pages,
+       count(*) FILTER (WHERE first AND ns = 0) AS new_articles
+FROM py GROUP BY wiki, year""",
+    "wiki_year_edits": _H
+    + """SELECT wiki, CAST(year("timestamp") AS INTEGER) AS year, count(*) AS revisions,
+       count(*) FILTER (WHERE ns = 0) AS article_revisions, count(*) FILTER (WHERE contributor IS NULL) AS anon_revisions,
+       count(DISTINCT contributor) AS registered_editors, count(DISTINCT page) AS pages_edited
+FROM history GROUP BY ALL""",
+    "wiki_namespace_stats": _H
+    + """, per_page AS (SELECT wiki, page, count(*) AS n, count(*) FILTER (WHERE contributor IS NULL) AS anon_n FROM history GROUP BY ALL)
+SELECT p.wiki, p.ns, count(*) AS pages, count(p.redirect) AS redirects, count(*) FILTER (WHERE pp.n IS NULL) AS empty_pages,
+       CAST(coalesce(sum(pp.n), 0) AS BIGINT) AS revisions, CAST(coalesce(sum(pp.anon_n), 0) AS BIGINT) AS anon_revisions,
+       CASE WHEN coalesce(sum(pp.n), 0) = 0 THEN NULL ELSE sum(pp.anon_n) / sum(pp.n) END AS anon_share
+FROM pages p LEFT JOIN per_page pp ON pp.wiki = p.wiki AND pp.page = p.page_id GROUP BY p.wiki, p.ns""",
+    "wiki_list": """
+SELECT CAST(row_number() OVER (ORDER BY wiki) AS INTEGER) AS position, wiki
+FROM (SELECT DISTINCT wiki FROM dump_pages WHERE wiki LIKE '%wiki')""",
+    "article_reg_edits": _H
+    + """SELECT wiki, page, contributor, count(*) AS num_revisions FROM history
+WHERE ns = 0 AND contributor IS NOT NULL GROUP BY ALL""",
+    "editor_identity": _C + "SELECT wiki, page, seq, revision, editor FROM ident",
+    "editor_edit_counts": _C + "SELECT * FROM edit_counts",
+    "revert_events": _C + "SELECT * FROM events",
+    "revert_pair_counts": _C + "SELECT * FROM pair_counts",
+    "mutual_revert_pairs": _C + "SELECT * FROM mutual",
+    "mutual_reverter_count": _C + "SELECT * FROM mutual_users",
+    "extract_controversy_scores": _C + "SELECT * FROM scores",
+    "controversy_csv_roundtrip": _C + "SELECT * FROM scores",
+    "wiki_controversy_counts": _C
+    + """SELECT wiki, count(*) AS num_controv_articles FROM scores
+WHERE ns = 0 AND controversy_score >= 1000 GROUP BY wiki""",
+    "top_controversial_articles": _C
+    + """, ranked_scores AS (
+  SELECT wiki, page, controversy_score, rank() OVER (PARTITION BY wiki ORDER BY controversy_score DESC) AS rnk
+  FROM scores WHERE ns = 0 AND controversy_score > 0)
+SELECT r.wiki, CAST(r.rnk AS INTEGER) AS rank, r.page, p.title, r.controversy_score, s.num_revisions
+FROM ranked_scores r JOIN pages p ON p.wiki = r.wiki AND p.page_id = r.page
+LEFT JOIN page_stats s ON s.wiki = r.wiki AND s.page = r.page
+WHERE r.rnk <= 10""",
+    "wiki_revert_rates": _C
+    + """, rv AS (SELECT wiki, count(*) AS revisions FROM history GROUP BY wiki),
+rt AS (SELECT wiki, count(*) AS reverts FROM events GROUP BY wiki),
+am AS (SELECT m.wiki, count(DISTINCT m.page) AS articles_with_mutual FROM mutual m
+       JOIN pages p ON p.wiki = m.wiki AND p.page_id = m.page WHERE p.ns = 0 GROUP BY m.wiki)
+SELECT rv.wiki, rv.revisions, coalesce(rt.reverts, 0) AS reverts,
+       coalesce(rt.reverts, 0) / rv.revisions AS revert_share, coalesce(am.articles_with_mutual, 0) AS articles_with_mutual
+FROM rv LEFT JOIN rt USING (wiki) LEFT JOIN am USING (wiki)""",
+    "wiki_catalog_scan": """
+WITH cat AS (
+  SELECT regexp_replace(code || 'wiki', '[^A-Za-z0-9]', '_', 'g') AS wiki, code, language, language_local,
+         TRY_CAST(replace(articles, ',', '') AS BIGINT) AS articles, TRY_CAST(replace(total, ',', '') AS BIGINT) AS total,
+         TRY_CAST(replace(edits, ',', '') AS BIGINT) AS edits, TRY_CAST(replace(admins, ',', '') AS BIGINT) AS admins,
+         TRY_CAST(replace(users, ',', '') AS BIGINT) AS users, TRY_CAST(replace(active_users, ',', '') AS BIGINT) AS active_users,
+         TRY_CAST(replace(images, ',', '') AS BIGINT) AS images, TRY_CAST(replace(depth, ',', '') AS DOUBLE) AS depth
+  FROM (SELECT DISTINCT * FROM wiki_catalog))
+SELECT CAST(row_number() OVER (ORDER BY articles DESC NULLS LAST, code) AS INTEGER) AS rank, *
+FROM cat WHERE wiki IN (SELECT wiki FROM dump_pages)""",
+    "catalog_vs_loaded": """
+WITH cat AS (
+  SELECT DISTINCT regexp_replace(code || 'wiki', '[^A-Za-z0-9]', '_', 'g') AS wiki, code,
+         TRY_CAST(replace(edits, ',', '') AS BIGINT) AS catalog_edits FROM wiki_catalog),
+pc AS (SELECT wiki, count(DISTINCT page_id) AS pages FROM dump_pages GROUP BY wiki),
+rc AS (SELECT wiki, count(DISTINCT rev_id) AS revisions FROM dump_revisions GROUP BY wiki),
+names AS (SELECT wiki FROM cat UNION SELECT wiki FROM pc UNION SELECT wiki FROM rc)
+SELECT n.wiki, cat.code, cat.code IS NOT NULL AS listed, coalesce(pc.pages, 0) > 0 AS loaded,
+       coalesce(pc.pages, 0) AS pages, coalesce(rc.revisions, 0) AS revisions, cat.catalog_edits
+FROM names n LEFT JOIN cat USING (wiki) LEFT JOIN pc USING (wiki) LEFT JOIN rc USING (wiki)""",
+}

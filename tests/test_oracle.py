@@ -1,0 +1,50 @@
+"""Each query with a DuckDB statement returns exactly the rows that statement states."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from editscape.oracle import ORACLE_SQL
+from editscape.plans import jobs, store_jobs
+
+RAW_TABLES = ["dump_pages", "dump_revisions", "wiki_catalog"]
+QUERIES = {
+    **{name: getattr(jobs, name) for name in ORACLE_SQL if hasattr(jobs, name)},
+    "extract_controversy_scores": store_jobs.extract_controversy_scores,
+    "controversy_csv_roundtrip": store_jobs.controversy_csv_roundtrip,
+}
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return round(value, 9) if not math.isnan(value) else "nan"
+    if hasattr(value, "isoformat"):
+        return value.isoformat()
+    return value
+
+
+def _rows(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_sql(spark, sf001, duck, name):
+    df = QUERIES[name](spark, sf001)
+    expected = duck.execute(ORACLE_SQL[name])
+    cols = [d[0] for d in expected.description]
+    assert sorted(cols) == sorted(df.columns)
+    got = _rows(df.select(*cols).collect())
+    want = _rows(expected.fetchall())
+    assert got == want
