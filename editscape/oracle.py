@@ -160,3 +160,106 @@ SELECT n.wiki, cat.code, cat.code IS NOT NULL AS listed, coalesce(pc.pages, 0) >
        coalesce(pc.pages, 0) AS pages, coalesce(rc.revisions, 0) AS revisions, cat.catalog_edits
 FROM names n LEFT JOIN cat USING (wiki) LEFT JOIN pc USING (wiki) LEFT JOIN rc USING (wiki)""",
 }
+
+_V4 = r"((25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+_MAPPED = "0" * 80 + "1" * 16
+
+
+def _address_bits_ctes(name: str, source: str, text: str, map_ipv4: bool) -> str:
+    """CTEs ``<name>_bits`` (all source columns, family, bits) parsing address text in DuckDB."""
+    mapped_family = f"WHEN starts_with(b6, '{_MAPPED}') THEN 4" if map_ipv4 else ""
+    mapped_bits = f"WHEN starts_with(b6, '{_MAPPED}') THEN substring(b6, 97, 32)" if map_ipv4 else ""
+    return f"""
+{name}_1 AS (
+  SELECT *, regexp_full_match({text}, '{_V4}') AS is4, lower({text}) AS s,
+         string_split(regexp_extract(lower({text}), '([^:]*)$', 1), '.') AS t
+  FROM {source}),
+{name}_2 AS (
+  SELECT *, CASE WHEN is4 THEN NULL WHEN NOT contains(s, '.') THEN s
+                 WHEN regexp_full_match(s, '[0-9a-f:]*:{_V4}')
+                 THEN regexp_replace(s, '[^:]*$', '') || printf('%x', TRY_CAST(t[1] AS INT) * 256 + TRY_CAST(t[2] AS INT))
+                      || ':' || printf('%x', TRY_CAST(t[3] AS INT) * 256 + TRY_CAST(t[4] AS INT)) END AS s6
+  FROM {name}_1),
+{name}_3 AS (
+  SELECT *, string_split(s6, '::') AS h FROM {name}_2),
+{name}_4 AS (
+  SELECT *, CASE WHEN h[1] = '' THEN []::VARCHAR[] ELSE string_split(h[1], ':') END AS l,
+            CASE WHEN len(h) = 2 AND h[2] <> '' THEN string_split(h[2], ':') ELSE []::VARCHAR[] END AS r
+  FROM {name}_3),
+{name}_5 AS (
+  SELECT *, CASE WHEN s6 IS NULL THEN NULL WHEN len(h) = 1 THEN string_split(s6, ':')
+                 WHEN len(h) = 2 AND len(l) + len(r) <= 7 THEN list_concat(list_concat(l, repeat(['0'], 8 - len(l) - len(r))), r)
+            END AS g
+  FROM {name}_4),
+{name}_6 AS (
+  SELECT *, CASE WHEN len(g) = 8 AND list_bool_and(list_transform(g, lambda x: regexp_full_match(x, '[0-9a-f]{{1,4}}')))
+                 THEN array_to_string(list_transform(g, lambda x: lpad(bin(('0x' || x)::USMALLINT), 16, '0')), '') END AS b6
+  FROM {name}_5),
+{name}_bits AS (
+  SELECT * EXCLUDE (is4, s, t, s6, h, l, r, g, b6),
+         CASE WHEN is4 THEN 4 WHEN b6 IS NULL THEN NULL {mapped_family} ELSE 6 END AS family,
+         CASE WHEN is4 THEN array_to_string(list_transform(string_split({text}, '.'), lambda o: lpad(bin(o::UTINYINT), 8, '0')), '')
+              {mapped_bits} ELSE b6 END AS bits
+  FROM {name}_6)
+"""
+
+
+#: Editor countries: each distinct address against every block whose prefix it starts with.
+GEOIP_CTE = (
+    """
+ip_texts AS (SELECT DISTINCT contributor.ip AS ip FROM dump_revisions WHERE contributor.ip IS NOT NULL),
+block_texts AS (
+  SELECT iso2, regexp_extract(network, '^([^/]+)/', 1) AS addr,
+         TRY_CAST(regexp_extract(network, '/([0-9]{1,3})$', 1) AS INT) AS plen
+  FROM ip_blocks),"""
+    + _address_bits_ctes("ipa", "ip_texts", "ip", True).rstrip()
+    + ","
+    + _address_bits_ctes("blk", "block_texts", "addr", False).rstrip()
+    + """,
+blocks AS (
+  SELECT family, plen, left(bits, plen) AS prefix, iso2 FROM blk_bits
+  WHERE family IS NOT NULL AND plen IS NOT NULL AND plen <= CASE WHEN family = 4 THEN 32 ELSE 128 END),
+best AS (
+  SELECT a.ip, arg_max_null(b.iso2, b.plen) AS iso2
+  FROM ipa_bits a JOIN blocks b ON a.family = b.family AND starts_with(a.bits, b.prefix) GROUP BY a.ip),
+geo AS (SELECT a.ip, CAST(a.family AS INTEGER) AS family, best.iso2 FROM ipa_bits a LEFT JOIN best USING (ip)),
+revisions AS (
+  SELECT h.wiki, h.ns, h.page, h.revision, h.contributor,
+         CASE WHEN h.contributor IS NULL AND h.ip IS NOT NULL THEN g.iso2 END AS iso2, h."timestamp"
+  FROM history h LEFT JOIN geo g ON g.ip = h.ip),
+article_revisions AS (SELECT wiki, page, revision, contributor, iso2, "timestamp" FROM revisions WHERE ns = 0),
+article_anon_revisions AS (SELECT wiki, page, revision, iso2, "timestamp" FROM article_revisions WHERE contributor IS NULL)
+"""
+)
+
+_G = _with(HISTORY_CTE, GEOIP_CTE)
+
+ORACLE_SQL.update(
+    {
+        "geoip_country": _G + "SELECT ip, family, iso2 FROM geo",
+        "extract_revisions": _G + "SELECT * FROM revisions",
+        "revisions_csv_roundtrip": _G + "SELECT * FROM revisions",
+        "stream_revision_countries": _G + "SELECT * FROM revisions",
+        "article_revisions": _G + "SELECT * FROM article_revisions",
+        "article_anon_revisions": _G + "SELECT * FROM article_anon_revisions",
+        "article_anon_edits": _G
+        + "SELECT wiki, page, iso2, count(*) AS num_revisions FROM article_anon_revisions GROUP BY ALL",
+        "stream_article_anon_edits": _G
+        + "SELECT wiki, page, iso2, count(*) AS num_revisions FROM article_anon_revisions GROUP BY ALL",
+        "anon_country_year_edits": _G
+        + """SELECT wiki, CAST(year("timestamp") AS INTEGER) AS year, iso2, count(*) AS num_revisions,
+       count(DISTINCT page) AS num_articles
+FROM article_anon_revisions GROUP BY ALL""",
+        "article_editor_counts": _G
+        + """SELECT wiki, page, count(*) AS revisions, count(DISTINCT contributor) AS registered_editors,
+       count(*) FILTER (WHERE contributor IS NULL) AS anon_revisions,
+       count(DISTINCT iso2) FILTER (WHERE contributor IS NULL) AS anon_countries,
+       min("timestamp") AS first_edit, max("timestamp") AS last_edit
+FROM article_revisions GROUP BY wiki, page""",
+        "stream_page_stats": _H + "SELECT * FROM page_stats",
+        "stream_wiki_day_edits": _H
+        + """SELECT wiki, CAST(ts AS DATE) AS day, count(*) AS revisions, count(*) FILTER (WHERE c.id IS NULL) AS anon_revisions
+FROM (SELECT wiki, c, CASE WHEN regexp_full_match(ts, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+                          THEN try_strptime(ts, '%Y-%m-%dT%H:%M:%SZ') END AS ts FROM revs) GROUP BY ALL""",
+    }
+)

@@ -66,10 +66,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder (never a machine-local temp folder)."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; editscape writes its state there")
+    """A path under the session's checkpoint folder.
+
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
+    a local folder is created only when the setting is unset.
+    """
+    base = ensure_checkpoint_dir(spark)
     return "/".join([base.rstrip("/"), *parts])
 
 
