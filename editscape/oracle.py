@@ -263,3 +263,202 @@ FROM (SELECT wiki, c, CASE WHEN regexp_full_match(ts, '\\d{4}-\\d{2}-\\d{2}T\\d{
                           THEN try_strptime(ts, '%Y-%m-%dT%H:%M:%SZ') END AS ts FROM revs) GROUP BY ALL""",
     }
 )
+
+#: Well-formed UTF-8 sequences over upper-case hex pairs (same table as the Spark job uses).
+_UTF8_HEX = (
+    "[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+    "|(?:E[1-9A-CEF])[89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+)
+_Q = r"'(?:[^'\\]|\\.)*'"
+
+#: Geotag dump lines to typed tuples, quarantined tuples, chosen article tags.
+GEOTAG_CTE = f"""
+dump_lines AS (
+  SELECT wiki, line_no, line,
+         CASE WHEN regexp_full_match(hex(line), '(?:{_UTF8_HEX})*') THEN decode(line)
+              ELSE decode(unhex(regexp_replace(hex(line), '({_UTF8_HEX})|[0-9A-F]{{2}}', '\\1', 'g'))) END AS text
+  FROM geotag_dump),
+insert_tuples AS (
+  SELECT wiki, line_no,
+         regexp_extract_all(substring(text, 31), '\\(((?:[^''()]|{_Q.replace("'", "''")})*)\\)', 1) AS tups
+  FROM dump_lines WHERE starts_with(text, 'INSERT INTO `geo_tags` VALUES ')),
+tuples AS (
+  SELECT wiki, line_no, unnest(tups) AS raw, unnest(range(1, len(tups) + 1)) AS position FROM insert_tuples),
+tokens AS (
+  SELECT *, CASE WHEN regexp_full_match(raw, '(?:{_Q.replace("'", "''")}|[^,'']*)(?:,(?:{_Q.replace("'", "''")}|[^,'']*))*')
+                 THEN regexp_extract_all(raw, '{_Q.replace("'", "''")}|[^,'']+') END AS tok
+  FROM tuples),
+typed AS (
+  SELECT wiki, line_no, position, raw, tok,
+         CASE WHEN tok IS NULL OR len(tok) <> 11 THEN 'field_count'
+              WHEN NOT regexp_full_match(tok[1], '[+-]?[0-9]+') OR TRY_CAST(tok[1] AS BIGINT) IS NULL THEN 'gt_id'
+              WHEN NOT regexp_full_match(tok[2], '[+-]?[0-9]+') OR TRY_CAST(tok[2] AS BIGINT) IS NULL THEN 'gt_page_id'
+              WHEN tok[3] = 'NULL' THEN 'gt_globe'
+              WHEN tok[4] NOT IN ('0', '1') THEN 'gt_primary'
+              WHEN tok[5] <> 'NULL' AND NOT regexp_full_match(tok[5], '[+-]?[0-9]{{1,3}}(\\.[0-9]{{1,8}})?') THEN 'gt_lat'
+              WHEN tok[6] <> 'NULL' AND NOT regexp_full_match(tok[6], '[+-]?[0-9]{{1,3}}(\\.[0-9]{{1,8}})?') THEN 'gt_lon'
+              WHEN tok[7] <> 'NULL' AND (NOT regexp_full_match(tok[7], '[+-]?[0-9]+') OR TRY_CAST(tok[7] AS INTEGER) IS NULL) THEN 'gt_dim'
+         END AS reason
+  FROM tokens),
+text_fields AS (
+  SELECT *, list_transform(tok, lambda t:
+      CASE WHEN t = 'NULL' THEN NULL
+           WHEN starts_with(t, '''') THEN array_to_string(list_transform(
+                regexp_extract_all(substring(t, 2, length(t) - 2), '\\\\.|[^\\\\]+'), lambda p:
+                CASE WHEN NOT starts_with(p, '\\') THEN p
+                     WHEN p = '\\0' THEN chr(0) WHEN p = '\\n' THEN chr(10) WHEN p = '\\r' THEN chr(13)
+                     WHEN p = '\\t' THEN chr(9) WHEN p = '\\Z' THEN chr(26) ELSE substring(p, 2, 1) END), '')
+           ELSE t END) AS val
+  FROM typed WHERE reason IS NULL),
+parsed_tags AS (
+  SELECT wiki, line_no, position, CAST(tok[1] AS BIGINT) AS gt_id, CAST(tok[2] AS BIGINT) AS gt_page_id, val[3] AS gt_globe,
+         tok[4] = '1' AS gt_primary, TRY_CAST(tok[5] AS DECIMAL(11, 8)) AS gt_lat, TRY_CAST(tok[6] AS DECIMAL(11, 8)) AS gt_lon,
+         TRY_CAST(tok[7] AS INTEGER) AS gt_dim, val[8] AS gt_type, val[9] AS gt_name, val[10] AS gt_country, val[11] AS gt_region
+  FROM text_fields),
+geo_tags AS (
+  SELECT DISTINCT wiki, gt_id, gt_page_id, gt_globe, gt_primary, gt_lat, gt_lon, gt_dim, gt_type, gt_name, gt_country, gt_region
+  FROM parsed_tags),
+article_geotags AS (
+  SELECT wiki, gt_id AS id, gt_page_id AS page, gt_primary AS "primary", gt_lat AS lat, gt_lon AS lon, gt_dim AS dim,
+         gt_type AS type, gt_name AS name, gt_country AS country, gt_region AS region
+  FROM geo_tags g
+  WHERE gt_globe = 'earth' AND EXISTS (SELECT 1 FROM history h WHERE h.ns = 0 AND h.wiki = g.wiki AND h.page = g.gt_page_id)),
+primary_tags AS (
+  SELECT wiki, id, page, "primary", lat, lon, dim, type, name, country, region FROM (
+    SELECT *, row_number() OVER (PARTITION BY wiki, page ORDER BY "primary" DESC, id) AS rn,
+           count(*) OVER (PARTITION BY wiki, page) AS n
+    FROM article_geotags) WHERE rn = 1 AND n <= 4)
+"""
+
+#: Polygon layers with patched country codes, and chosen tags strictly inside their records.
+PLACEMENT_CTE = """
+layers AS (
+  SELECT layer, gid, name,
+         CASE WHEN layer = 'countries' AND name = 'France' THEN 'FR' WHEN layer = 'countries' AND name = 'Norway' THEN 'NO'
+              ELSE iso_a2 END AS iso_a2,
+         CASE WHEN layer = 'countries' AND name = 'France' THEN 'FRA' WHEN layer = 'countries' AND name = 'Norway' THEN 'NOT'
+              ELSE iso_a3 END AS iso_a3,
+         region_code, rings
+  FROM (SELECT DISTINCT ON (layer, gid) * FROM boundaries
+        WHERE layer IN ('countries', 'provinces', 'hexbins2', 'hexbins5'))),
+polys AS (SELECT layer, gid, unnest(rings) AS pr, unnest(range(len(rings))) AS poly FROM layers),
+ring_rows AS (SELECT layer, gid, poly, unnest(pr) AS v, unnest(range(len(pr))) AS ring FROM polys),
+edge_rows AS (SELECT layer, gid, poly, ring, v, unnest(range(1, len(v))) AS i FROM ring_rows),
+edges AS (
+  SELECT layer, gid, poly, ring, v[i][1] AS x1, v[i][2] AS y1, v[i + 1][1] AS x2, v[i + 1][2] AS y2 FROM edge_rows),
+boxes AS (
+  SELECT layer, gid, min(least(x1, x2)) AS x0, max(greatest(x1, x2)) AS xm, min(least(y1, y2)) AS y0,
+         max(greatest(y1, y2)) AS ym
+  FROM edges GROUP BY layer, gid),
+points AS (
+  SELECT wiki, page, CAST(lon AS DOUBLE) AS px, CAST(lat AS DOUBLE) AS py FROM primary_tags
+  WHERE lat IS NOT NULL AND lon IS NOT NULL),
+candidates AS (
+  SELECT p.*, b.layer, b.gid FROM points p JOIN boxes b ON p.px BETWEEN b.x0 AND b.xm AND p.py BETWEEN b.y0 AND b.ym),
+tests AS (
+  SELECT c.wiki, c.page, c.layer, c.gid, e.poly, e.ring, c.px, c.py, e.x1, e.y1, e.x2, e.y2,
+         (e.x2 - e.x1) * (c.py - e.y1) - (c.px - e.x1) * (e.y2 - e.y1) AS o
+  FROM candidates c JOIN edges e ON e.layer = c.layer AND e.gid = c.gid),
+ring_hits AS (
+  SELECT wiki, page, layer, gid, poly, ring,
+         sum(CASE WHEN (y1 > py) <> (y2 > py) AND ((y2 > y1 AND o > 0) OR (y2 < y1 AND o < 0)) THEN 1 ELSE 0 END) % 2 = 1 AS odd,
+         bool_or(o = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2) AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS touch
+  FROM tests GROUP BY ALL),
+poly_hits AS (
+  SELECT wiki, page, layer, gid, poly,
+         bool_or(ring = 0 AND odd AND NOT touch) AS outer_in, bool_or(ring > 0 AND (odd OR touch)) AS hole_hit
+  FROM ring_hits GROUP BY ALL),
+placed AS (SELECT DISTINCT wiki, page, layer, CAST(gid AS INTEGER) AS gid FROM poly_hits WHERE outer_in AND NOT hole_hit),
+article_country AS (SELECT wiki, page, gid FROM placed WHERE layer = 'countries'),
+article_province AS (SELECT wiki, page, gid FROM placed WHERE layer = 'provinces'),
+countries AS (SELECT * FROM layers WHERE layer = 'countries'),
+provinces AS (SELECT * FROM layers WHERE layer = 'provinces'),
+gt_counts AS (SELECT wiki, count(*) AS num_gt_articles FROM primary_tags GROUP BY wiki)
+"""
+
+_T = _with(HISTORY_CTE, GEOTAG_CTE)
+_P = _with(HISTORY_CTE, GEOTAG_CTE, PLACEMENT_CTE)
+_PG = _with(HISTORY_CTE, GEOIP_CTE, GEOTAG_CTE, PLACEMENT_CTE)
+_PC = _with(HISTORY_CTE, CONTROVERSY_CTE, GEOTAG_CTE, PLACEMENT_CTE)
+
+_ANON_BY_AREA = """
+SELECT a.wiki, p.gid AS {area}, a.iso2 AS editor_iso2, count(*) AS num_articles, CAST(sum(a.n) AS BIGINT) AS num_revisions
+FROM (SELECT wiki, page, iso2, count(*) AS n FROM article_anon_revisions GROUP BY ALL) a
+JOIN {placement} p ON p.wiki = a.wiki AND p.page = a.page GROUP BY ALL"""
+
+ORACLE_SQL.update(
+    {
+        "strip_invalid_utf8": _T
+        + "SELECT wiki, line_no, text, CAST(octet_length(line) - strlen(text) AS INTEGER) AS removed FROM dump_lines",
+        "load_geotags": _T + "SELECT * FROM geo_tags",
+        "geotag_tuple_quarantine": _T
+        + "SELECT wiki, line_no, CAST(position AS INTEGER) AS position, reason, raw FROM typed WHERE reason IS NOT NULL",
+        "article_geotags": _T + "SELECT * FROM article_geotags",
+        "sparse_geotag_pages": _T
+        + "SELECT wiki, page, count(*) AS num_tags FROM article_geotags GROUP BY wiki, page HAVING count(*) <= 4",
+        "article_geotag_primary": _T + "SELECT * FROM primary_tags",
+        "wiki_geotag_counts": _T + "SELECT wiki, count(*) AS num_gt_articles FROM primary_tags GROUP BY wiki",
+        "load_boundary_layers": _P
+        + """, verts AS (SELECT layer, gid, flatten(flatten(rings)) AS vs FROM layers)
+SELECT l.layer, l.gid, l.name, l.iso_a2, l.iso_a3, l.region_code, l.rings,
+       list_min(list_transform(vs, lambda v: v[1])) AS min_lon, list_min(list_transform(vs, lambda v: v[2])) AS min_lat,
+       list_max(list_transform(vs, lambda v: v[1])) AS max_lon, list_max(list_transform(vs, lambda v: v[2])) AS max_lat,
+       CAST(len(l.rings) AS INTEGER) AS num_polygons, CAST(len(vs) AS INTEGER) AS num_vertices
+FROM layers l JOIN verts v USING (layer, gid)""",
+        "article_country": _P + "SELECT * FROM article_country",
+        "article_province": _P + "SELECT * FROM article_province",
+        "article_hexbin2": _P + "SELECT wiki, page, gid FROM placed WHERE layer = 'hexbins2'",
+        "article_hexbin5": _P + "SELECT wiki, page, gid FROM placed WHERE layer = 'hexbins5'",
+        "primary_tags_without_country": _P
+        + """SELECT t.wiki, t.page, t.id, t.lat, t.lon,
+       CASE WHEN t.lat IS NULL OR t.lon IS NULL THEN 'no_coordinates'
+            WHEN abs(t.lat) > 90 OR abs(t.lon) > 180 THEN 'out_of_range' ELSE 'outside' END AS reason
+FROM primary_tags t WHERE NOT EXISTS (SELECT 1 FROM article_country c WHERE c.wiki = t.wiki AND c.page = t.page)""",
+        "cross_wiki_country_coverage": _P
+        + """, per AS (SELECT gid, wiki, count(*) AS n FROM article_country GROUP BY ALL),
+top AS (SELECT gid, wiki, n, row_number() OVER (PARTITION BY gid ORDER BY n DESC, wiki) AS rn FROM per)
+SELECT p.gid, count(*) AS num_wikis, CAST(sum(p.n) AS BIGINT) AS num_articles,
+       any_value(t.wiki) AS top_wiki, any_value(t.n) AS top_wiki_articles
+FROM per p JOIN top t ON t.gid = p.gid AND t.rn = 1 GROUP BY p.gid""",
+        "country_article_counts": _P
+        + """SELECT a.wiki, a.gid, c.iso_a2, c.name, count(*) AS num_articles, count(*) / any_value(g.num_gt_articles) AS share
+FROM article_country a JOIN countries c ON c.gid = a.gid JOIN gt_counts g ON g.wiki = a.wiki GROUP BY a.wiki, a.gid, c.iso_a2, c.name""",
+        "province_article_counts": _P
+        + """SELECT a.wiki, a.gid, c.name, c.region_code, c.iso_a2, count(*) AS num_articles,
+       count(*) / any_value(g.num_gt_articles) AS share
+FROM article_province a JOIN provinces c ON c.gid = a.gid JOIN gt_counts g ON g.wiki = a.wiki
+GROUP BY a.wiki, a.gid, c.name, c.region_code, c.iso_a2""",
+        "hexbin_article_density": _P
+        + """, per_page AS (SELECT wiki, page, count(*) AS n, count(*) FILTER (WHERE contributor IS NULL) AS anon_n
+                 FROM history WHERE ns = 0 GROUP BY ALL)
+SELECT p.layer, p.wiki, p.gid, count(*) AS num_articles, CAST(coalesce(sum(pp.n), 0) AS BIGINT) AS total_revisions,
+       CAST(coalesce(sum(pp.anon_n), 0) AS BIGINT) AS anon_revisions
+FROM placed p LEFT JOIN per_page pp ON pp.wiki = p.wiki AND pp.page = p.page
+WHERE p.layer IN ('hexbins2', 'hexbins5') GROUP BY ALL""",
+        "country_anon_edits": _PG + _ANON_BY_AREA.format(area="country_gid", placement="article_country"),
+        "province_anon_edits": _PG + _ANON_BY_AREA.format(area="province_gid", placement="article_province"),
+        "local_anon_edit_share": _PG
+        + ", cae AS ("
+        + _ANON_BY_AREA.format(area="country_gid", placement="article_country")
+        + """)
+SELECT e.wiki, e.country_gid, CAST(sum(e.num_revisions) AS BIGINT) AS anon_revisions,
+       CAST(coalesce(sum(e.num_revisions) FILTER (WHERE c.iso_a2 IS NOT NULL AND c.iso_a2 <> '-99' AND e.editor_iso2 = c.iso_a2), 0) AS BIGINT) AS local_revisions,
+       CAST(coalesce(sum(e.num_revisions) FILTER (WHERE e.editor_iso2 IS NULL), 0) AS BIGINT) AS unknown_revisions,
+       coalesce(sum(e.num_revisions) FILTER (WHERE c.iso_a2 IS NOT NULL AND c.iso_a2 <> '-99' AND e.editor_iso2 = c.iso_a2), 0)
+         / sum(e.num_revisions) AS local_share
+FROM cae e LEFT JOIN countries c ON c.gid = e.country_gid GROUP BY e.wiki, e.country_gid""",
+        "country_year_edits": _PG
+        + """SELECT r.wiki, a.gid, CAST(year(r."timestamp") AS INTEGER) AS year, count(*) AS revisions,
+       count(*) FILTER (WHERE r.contributor IS NULL) AS anon_revisions,
+       count(*) FILTER (WHERE r.contributor IS NULL AND r.iso2 = c.iso_a2) AS local_anon_revisions,
+       count(DISTINCT r.page) AS articles
+FROM article_revisions r JOIN article_country a ON a.wiki = r.wiki AND a.page = r.page
+LEFT JOIN countries c ON c.gid = a.gid GROUP BY ALL""",
+        "country_controversy": _PC
+        + """SELECT a.wiki, a.gid, count(*) AS num_articles, count(*) FILTER (WHERE s.controversy_score >= 1000) AS num_controv_articles,
+       CAST(sum(s.controversy_score) AS BIGINT) AS total_score, max(s.controversy_score) AS max_score
+FROM article_country a JOIN scores s ON s.wiki = a.wiki AND s.page = a.page AND s.ns = 0 GROUP BY a.wiki, a.gid""",
+    }
+)

@@ -10,13 +10,19 @@ import pytest
 
 from editscape.oracle import ORACLE_SQL
 from editscape.plans import jobs, store_jobs
+from editscape.streaming import jobs as stream_jobs
 
-RAW_TABLES = ["dump_pages", "dump_revisions", "wiki_catalog"]
-QUERIES = {
-    **{name: getattr(jobs, name) for name in ORACLE_SQL if hasattr(jobs, name)},
-    "extract_controversy_scores": store_jobs.extract_controversy_scores,
-    "controversy_csv_roundtrip": store_jobs.controversy_csv_roundtrip,
-}
+RAW_TABLES = ["dump_pages", "dump_revisions", "wiki_catalog", "geotag_dump", "ip_blocks", "boundaries"]
+
+
+def _job(name):
+    for module in (jobs, store_jobs, stream_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+QUERIES = {name: _job(name) for name in ORACLE_SQL}
 
 
 def _norm(value):
@@ -31,17 +37,22 @@ def _rows(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def dataset(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(dataset):
     con = duckdb.connect()
     for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(dataset, t)}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_sql(spark, sf001, duck, name):
-    df = QUERIES[name](spark, sf001)
+def test_query_matches_sql(spark, dataset, duck, name):
+    df = QUERIES[name](spark, dataset)
     expected = duck.execute(ORACLE_SQL[name])
     cols = [d[0] for d in expected.description]
     assert sorted(cols) == sorted(df.columns)
