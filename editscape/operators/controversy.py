@@ -19,6 +19,7 @@ document-order lags use the skew-safe two-level form of ``previous_in_group``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,15 +41,24 @@ def editor_edit_counts(identities: DataFrame) -> DataFrame:
     return identities.groupBy("wiki", "page", "editor").agg(F.count(F.lit(1)).alias("edits"))
 
 
+def _identities_with_hash(history: DataFrame) -> DataFrame:
+    editor = F.coalesce(F.col("contributor").cast("string"), F.col("ip"), F.lit(""))
+    return history.select("wiki", "page", "seq", "revision", "sha1", editor.alias("editor"))
+
+
 def revert_events(history: DataFrame, block: int = 1024) -> DataFrame:
-    """wiki, page, seq, revision, reverter, reverted, reverted_seq for each revert."""
-    ident = history.select(
-        "wiki", "page", "seq", "revision", "sha1",
-        F.coalesce(F.col("contributor").cast("string"), F.col("ip"), F.lit("")).alias("editor"),
-    )
+    """wiki, page, seq, revision, reverter, reverted, reverted_seq for each revert.
+
+    Each of the two document-order lags reads its input twice (rows and block
+    summaries), so both inputs are persisted (memory, then disk) and computed
+    once; a lost executor recomputes its part from lineage.
+    """
+    ident = _identities_with_hash(history).persist(StorageLevel.MEMORY_AND_DISK)
     keyed = previous_in_group(ident, ["wiki", "page"], "seq", ["sha1"], block=block)
-    keyed = keyed.where(F.col("prev_sha1").isNotNull()).select(
-        "wiki", "page", "seq", "revision", "editor", F.col("prev_sha1").alias("key")
+    keyed = (
+        keyed.where(F.col("prev_sha1").isNotNull())
+        .select("wiki", "page", "seq", "revision", "editor", F.col("prev_sha1").alias("key"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     matched = previous_in_group(keyed, ["wiki", "page", "key"], "seq", ["editor"], block=block)
     return matched.where(F.col("prev_seq").isNotNull()).select(
@@ -123,7 +133,7 @@ def controversy_tables(history: DataFrame, block: int = 1024) -> dict[str, DataF
     edits = editor_edit_counts(identities)
     events = revert_events(history, block=block)
     pair_counts = revert_pair_counts(events)
-    pairs = mutual_revert_pairs(pair_counts, edits)
+    pairs = mutual_revert_pairs(pair_counts, edits).persist(StorageLevel.MEMORY_AND_DISK)
     return {
         "editor_identity": identities,
         "editor_edit_counts": edits,

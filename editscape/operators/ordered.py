@@ -10,7 +10,9 @@ taken in two levels:
    same group by a second, much smaller window over one row per block.
 
 The first row of a block takes the carried row; every other row keeps its
-in-block lag.  The result is exactly ``lag`` over the whole group.
+in-block lag.  The result is exactly ``lag`` over the whole group.  The block
+summaries are computed from the input, so callers that reuse the result of
+one lag as the input of another should persist that input once.
 """
 
 from __future__ import annotations
@@ -38,15 +40,14 @@ def previous_in_group(
     cols = [order, *values]
     blk, carry = "__blk", "__carry"
     d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)))
-    d = d.repartition(*[F.col(k) for k in keys], F.col(blk))
-    in_block = Window.partitionBy(*keys, blk).orderBy(order)
-    for c in cols:
-        d = d.withColumn(f"__in_{c}", F.lag(c).over(in_block))
-
     last = d.groupBy(*keys, blk).agg(F.max_by(F.struct(*cols), F.col(order)).alias("__last"))
     carried = last.withColumn(carry, F.lag("__last").over(Window.partitionBy(*keys).orderBy(blk))).select(
         *keys, blk, carry
     )
+    d = d.repartition(*[F.col(k) for k in keys], F.col(blk))
+    in_block = Window.partitionBy(*keys, blk).orderBy(order)
+    for c in cols:
+        d = d.withColumn(f"__in_{c}", F.lag(c).over(in_block))
     d = d.join(carried, [*keys, blk], "left")
     first_in_block = F.col(f"__in_{order}").isNull()
     for c in cols:

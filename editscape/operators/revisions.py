@@ -16,18 +16,25 @@ from editscape.functions.time import revision_time, revision_year
 REVISION_COLUMNS = ["wiki", "ns", "page", "revision", "contributor", "iso2", "timestamp"]
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per (wiki, page_id); repeated page rows are exact copies."""
-    return pages.dropDuplicates(["wiki", "page_id"])
+def distinct_pages(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row per (wiki, page_id) with the given columns (default wiki, page_id, ns).
+
+    Repeated page rows are exact copies, so a plain ``distinct`` over the
+    needed columns is the dedupe: a hash aggregation that collapses copies
+    map-side before the shuffle.
+    """
+    cols = columns or ("wiki", "page_id", "ns")
+    return pages.select(*cols).distinct()
 
 
 def distinct_revisions(revisions: DataFrame) -> DataFrame:
-    """One row per (wiki, rev_id); repeated revision rows are exact copies.
+    """One row per (wiki, rev_id) of the given columns; repeated revision rows are exact copies.
 
-    The dedupe aggregates map-side first, so a large group of copies
-    collapses before the shuffle.
+    Select only the needed columns first: the ``distinct`` is then a hash
+    aggregation over them, copies collapse map-side before the shuffle, and
+    Parquet reads only those columns (nested fields included).
     """
-    return revisions.dropDuplicates(["wiki", "rev_id"])
+    return revisions.distinct()
 
 
 def revision_history(pages: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -37,9 +44,12 @@ def revision_history(pages: DataFrame, revisions: DataFrame) -> DataFrame:
     An empty hash ('' for hidden text) is NULL.  Revisions of pages without a
     page row are dropped.
     """
-    page_ns = distinct_pages(pages).select("wiki", "page_id", "ns")
+    page_ns = distinct_pages(pages)
     revs = distinct_revisions(
-        revisions.select("wiki", "page_id", "seq", "rev_id", "rev_timestamp", "contributor", "sha1")
+        revisions.select(
+            "wiki", "page_id", "seq", "rev_id", "rev_timestamp",
+            F.col("contributor.id").alias("contributor_id"), F.col("contributor.ip").alias("ip"), "sha1",
+        )
     )
     return revs.join(page_ns, ["wiki", "page_id"], "inner").select(
         "wiki",
@@ -47,8 +57,8 @@ def revision_history(pages: DataFrame, revisions: DataFrame) -> DataFrame:
         F.col("page_id").alias("page"),
         "seq",
         F.col("rev_id").alias("revision"),
-        F.col("contributor.id").alias("contributor"),
-        F.col("contributor.ip").alias("ip"),
+        F.col("contributor_id").alias("contributor"),
+        "ip",
         revision_time("rev_timestamp").alias("timestamp"),
         F.nullif(F.col("sha1"), F.lit("")).alias("sha1"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from editscape.functions.numeric import share
 from editscape.functions.time import revision_year
 from editscape.operators.controversy import CONTROVERSY_THRESHOLD
+from editscape.operators.revisions import distinct_pages
 
 
 def _one():
@@ -185,7 +186,7 @@ def wiki_namespace_stats(pages: DataFrame, revisions: DataFrame) -> DataFrame:
     per_page = revisions.groupBy("wiki", "page").agg(
         F.count(_one()).alias("n"), F.count_if(F.col("contributor").isNull()).alias("anon_n")
     )
-    listed = pages.dropDuplicates(["wiki", "page_id"]).select(
+    listed = distinct_pages(pages, "wiki", "page_id", "ns", "redirect").select(
         "wiki", F.col("page_id").alias("page"), "ns", "redirect"
     )
     joined = listed.join(per_page, ["wiki", "page"], "left")
@@ -235,7 +236,7 @@ def top_controversial_articles(
         .withColumn("rank", F.rank().over(w))
         .where(F.col("rank") <= k)
     )
-    titles = pages.dropDuplicates(["wiki", "page_id"]).select("wiki", F.col("page_id").alias("page"), "title")
+    titles = distinct_pages(pages, "wiki", "page_id", "title").select("wiki", F.col("page_id").alias("page"), "title")
     return (
         top.join(titles, ["wiki", "page"], "left")
         .join(stats.select("wiki", "page", "num_revisions"), ["wiki", "page"], "left")

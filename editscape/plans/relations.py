@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from editscape.operators import controversy, geotags, rollups, spatial
@@ -39,7 +40,11 @@ class WikiData:
     # revisions -----------------------------------------------------------
     @cached_property
     def history(self) -> DataFrame:
-        return revision_history(self.inputs.dump_pages, self.inputs.dump_revisions)
+        """The history relation, persisted: most jobs read it in several branches
+        (IP lookup, article views, controversy), and column pruning makes those
+        branches different plans that Spark could not otherwise share."""
+        history = revision_history(self.inputs.dump_pages, self.inputs.dump_revisions)
+        return history.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def revisions(self) -> DataFrame:
