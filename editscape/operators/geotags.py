@@ -57,7 +57,7 @@ def article_geotag_primary(tags: DataFrame, max_tags: int = MAX_TAGS) -> DataFra
     return chosen.select(*[F.col(f"__tag.{c}").alias(c) if c in rest else F.col(c) for c in GEOTAG_COLUMNS])
 
 
-#: The chosen-tag rule as DuckDB SQL over ``article_geotags`` (a test oracle).
+#: The chosen-tag rule as DuckDB SQL over ``article_geotags`` (stated result, compared in tests).
 ARTICLE_GEOTAG_PRIMARY_SQL = """
 SELECT wiki, id, page, "primary", lat, lon, dim, type, name, country, region FROM (
   SELECT *, row_number() OVER (PARTITION BY wiki, page ORDER BY "primary" DESC, id) AS rn,

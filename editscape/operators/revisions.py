@@ -88,7 +88,7 @@ def page_stats(revisions: DataFrame) -> DataFrame:
     )
 
 
-#: The same page statistics over stored revisions, as DuckDB SQL (a test oracle).
+#: The same page statistics over stored revisions, as DuckDB SQL (stated result, compared in tests).
 PAGE_STATS_SQL = """
 SELECT wiki, ns, page, min("timestamp") AS created_at, count(*) AS num_revisions
 FROM revisions GROUP BY wiki, ns, page

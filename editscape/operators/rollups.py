@@ -344,3 +344,72 @@ def wiki_list(pages: DataFrame) -> DataFrame:
     """position, wiki for loaded editions whose names end in 'wiki', in code-point order."""
     names = pages.select("wiki").distinct().where(F.col("wiki").endswith("wiki"))
     return names.select(F.row_number().over(Window.orderBy("wiki")).cast("int").alias("position"), "wiki")
+
+
+def edition_growth_by_country(article_country: DataFrame, stats: DataFrame) -> DataFrame:
+    """wiki, gid, year, new_articles, articles_to_date for located articles by creation year.
+
+    An article's year is the year of its first revision; articles whose
+    revisions carry no valid time have no year and are not counted.  Rows
+    exist for the years in which the country gained an article.  The running
+    total is a window over one (edition, country), which holds one row per
+    year, so no group can grow with the data.
+    """
+    created = stats.where((F.col("ns") == 0) & F.col("created_at").isNotNull()).select(
+        "wiki", "page", revision_year("created_at").alias("year")
+    )
+    per_year = (
+        article_country.join(created, ["wiki", "page"])
+        .groupBy("wiki", "gid", "year")
+        .agg(F.count(_one()).alias("new_articles"))
+    )
+    to_date = Window.partitionBy("wiki", "gid").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return per_year.withColumn("articles_to_date", F.sum("new_articles").over(to_date))
+
+
+def editor_tenure(history: DataFrame) -> DataFrame:
+    """wiki, contributor, first_edit, last_edit, first_year, last_year, num_revisions, pages_edited.
+
+    One row per registered editor (user id not NULL) of each edition.  The
+    first level groups by (editor, page) and the second by editor, so the
+    page count is a plain count and a very active editor is combined map-side
+    at both levels.
+    """
+    per_page = (
+        history.where(F.col("contributor").isNotNull())
+        .groupBy("wiki", "contributor", "page")
+        .agg(F.count(_one()).alias("n"), F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))
+    )
+    return (
+        per_page.groupBy("wiki", "contributor")
+        .agg(
+            F.min("t0").alias("first_edit"),
+            F.max("t1").alias("last_edit"),
+            F.sum("n").alias("num_revisions"),
+            F.count(_one()).alias("pages_edited"),
+        )
+        .select(
+            "wiki", "contributor", "first_edit", "last_edit",
+            revision_year("first_edit").alias("first_year"), revision_year("last_edit").alias("last_year"),
+            "num_revisions", "pages_edited",
+        )
+    )
+
+
+def country_controversy_share(per_edition: DataFrame, countries: DataFrame) -> DataFrame:
+    """gid, iso_a2, name, num_wikis, num_articles, num_controv_articles, controv_share.
+
+    ``per_edition`` is the ``country_controversy`` result; its counts are
+    summed over editions, so the share is that of all located articles of the
+    country, whichever edition holds them.
+    """
+    totals = per_edition.groupBy("gid").agg(
+        F.count(_one()).alias("num_wikis"),
+        F.sum("num_articles").alias("num_articles"),
+        F.sum("num_controv_articles").alias("num_controv_articles"),
+    )
+    return (
+        totals.join(countries.select("gid", "iso_a2", "name"), "gid", "left")
+        .withColumn("controv_share", share("num_controv_articles", "num_articles"))
+        .select("gid", "iso_a2", "name", "num_wikis", "num_articles", "num_controv_articles", "controv_share")
+    )

@@ -199,6 +199,19 @@ def country_controversy(spark: SparkSession, root: str) -> DataFrame:
     return rollups.country_controversy(d.article_country, d.page_controversy)
 
 
+
+def edition_growth_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly new located articles per edition and country, with the running total."""
+    d = _data(spark, root)
+    return rollups.edition_growth_by_country(d.article_country, d.page_stats)
+
+
+def country_controversy_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each country's located articles, over all editions, that are controversial."""
+    d = _data(spark, root)
+    per_edition = rollups.country_controversy(d.article_country, d.page_controversy)
+    return rollups.country_controversy_share(per_edition, d.layer("countries"))
+
 # controversy ----------------------------------------------------------------------------
 def editor_identity(spark: SparkSession, root: str) -> DataFrame:
     return _data(spark, root).controversy["editor_identity"]
@@ -228,6 +241,11 @@ def mutual_pairs_without_top(spark: SparkSession, root: str) -> DataFrame:
     return _data(spark, root).controversy["mutual_pairs_without_top"]
 
 
+
+def editor_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """First and last edit of each registered editor per edition, with revision and page counts."""
+    return rollups.editor_tenure(_data(spark, root).history)
+
 def page_controversy(spark: SparkSession, root: str) -> DataFrame:
     return _data(spark, root).page_controversy
 

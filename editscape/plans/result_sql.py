@@ -73,7 +73,7 @@ def _with(*ctes: str) -> str:
 _H = _with(HISTORY_CTE)
 _C = _with(HISTORY_CTE, CONTROVERSY_CTE)
 
-ORACLE_SQL: dict[str, str] = {
+RESULT_SQL: dict[str, str] = {
     "revision_history": _H + "SELECT * FROM history",
     "revision_time": """
 SELECT wiki, rev_id, ts AS "timestamp", CAST(year(ts) AS INTEGER) AS year FROM (
@@ -234,7 +234,7 @@ article_anon_revisions AS (SELECT wiki, page, revision, iso2, "timestamp" FROM a
 
 _G = _with(HISTORY_CTE, GEOIP_CTE)
 
-ORACLE_SQL.update(
+RESULT_SQL.update(
     {
         "geoip_country": _G + "SELECT ip, family, iso2 FROM geo",
         "extract_revisions": _G + "SELECT * FROM revisions",
@@ -388,7 +388,7 @@ SELECT a.wiki, p.gid AS {area}, a.iso2 AS editor_iso2, count(*) AS num_articles,
 FROM (SELECT wiki, page, iso2, count(*) AS n FROM article_anon_revisions GROUP BY ALL) a
 JOIN {placement} p ON p.wiki = a.wiki AND p.page = a.page GROUP BY ALL"""
 
-ORACLE_SQL.update(
+RESULT_SQL.update(
     {
         "strip_invalid_utf8": _T
         + "SELECT wiki, line_no, text, CAST(octet_length(line) - strlen(text) AS INTEGER) AS removed FROM dump_lines",
@@ -462,3 +462,28 @@ LEFT JOIN countries c ON c.gid = a.gid GROUP BY ALL""",
 FROM article_country a JOIN scores s ON s.wiki = a.wiki AND s.page = a.page AND s.ns = 0 GROUP BY a.wiki, a.gid""",
     }
 )
+
+RESULT_SQL.update(
+    {
+        "editor_tenure": _H
+        + """SELECT wiki, contributor, min("timestamp") AS first_edit, max("timestamp") AS last_edit,
+       CAST(year(min("timestamp")) AS INTEGER) AS first_year, CAST(year(max("timestamp")) AS INTEGER) AS last_year,
+       count(*) AS num_revisions, count(DISTINCT page) AS pages_edited
+FROM history WHERE contributor IS NOT NULL GROUP BY wiki, contributor""",
+        "edition_growth_by_country": _P
+        + """, per_year AS (
+  SELECT a.wiki, a.gid, CAST(year(s.created_at) AS INTEGER) AS year, count(*) AS new_articles
+  FROM article_country a JOIN page_stats s ON s.wiki = a.wiki AND s.page = a.page AND s.ns = 0
+  WHERE s.created_at IS NOT NULL GROUP BY ALL)
+SELECT wiki, gid, year, new_articles,
+       CAST(sum(new_articles) OVER (PARTITION BY wiki, gid ORDER BY year) AS BIGINT) AS articles_to_date
+FROM per_year""",
+        "country_controversy_share": _PC
+        + """, per_edition AS (
+  SELECT a.wiki, a.gid, count(*) AS n, count(*) FILTER (WHERE s.controversy_score >= 1000) AS c
+  FROM article_country a JOIN scores s ON s.wiki = a.wiki AND s.page = a.page AND s.ns = 0 GROUP BY a.wiki, a.gid)
+SELECT e.gid, k.iso_a2, k.name, count(*) AS num_wikis, CAST(sum(e.n) AS BIGINT) AS num_articles,
+       CAST(sum(e.c) AS BIGINT) AS num_controv_articles, sum(e.c) / sum(e.n) AS controv_share
+FROM per_edition e LEFT JOIN countries k ON k.gid = e.gid GROUP BY e.gid, k.iso_a2, k.name""",
+    }
+)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from editscape.oracle import ORACLE_SQL
+from editscape.plans.result_sql import RESULT_SQL
 from editscape.plans import jobs, store_jobs
 from editscape.streaming import jobs as stream_jobs
 
@@ -22,7 +22,7 @@ def _job(name):
     raise KeyError(name)
 
 
-QUERIES = {name: _job(name) for name in ORACLE_SQL}
+QUERIES = {name: _job(name) for name in RESULT_SQL}
 
 
 def _norm(value):
@@ -53,7 +53,7 @@ def duck(dataset):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_sql(spark, dataset, duck, name):
     df = QUERIES[name](spark, dataset)
-    expected = duck.execute(ORACLE_SQL[name])
+    expected = duck.execute(RESULT_SQL[name])
     cols = [d[0] for d in expected.description]
     assert sorted(cols) == sorted(df.columns)
     got = _rows(df.select(*cols).collect())
