@@ -27,25 +27,24 @@ def geoip_country(ips: DataFrame, blocks: DataFrame, ip_col: str = "ip") -> Data
     iso2 is the code of the most specific containing block, NULL when no
     block contains the address or that block has no code.  Text that is not
     an address gives NULL family and iso2.
+
+    Only the matching prefixes (a handful per address) reach the aggregation
+    that picks the longest block; the addresses are joined back afterwards
+    on ``ip``, by which both sides are already partitioned.
     """
     prefixes = block_prefixes(blocks)
     lengths = prefixes.select("family", "prefix_len").distinct()
     distinct_ips = ips.select(F.col(ip_col).alias("ip")).where(F.col("ip").isNotNull()).distinct()
     addrs = distinct_ips.select("ip", parse_ip("ip").alias("p")).select("ip", "p.family", "p.bits")
-    candidates = addrs.join(F.broadcast(lengths), "family", "left").withColumn(
-        "prefix", F.expr("substring(bits, 1, prefix_len)")
+    candidates = addrs.join(F.broadcast(lengths), "family").select(
+        "ip", "family", "prefix_len", F.expr("substring(bits, 1, prefix_len)").alias("prefix")
     )
-    matched = candidates.join(
-        prefixes.withColumnRenamed("prefix_len", "block_len"),
-        (candidates.family == prefixes.family)
-        & (candidates.prefix_len == F.col("block_len"))
-        & (candidates.prefix == prefixes.prefix),
-        "left",
-    ).select("ip", candidates.family, "block_len", "iso2")
-    return matched.groupBy("ip").agg(
-        F.first("family", ignorenulls=True).alias("family"),
-        F.max_by("iso2", F.col("block_len")).alias("iso2"),
+    best = (
+        candidates.join(prefixes, ["family", "prefix_len", "prefix"])
+        .groupBy("ip")
+        .agg(F.max_by("iso2", F.col("prefix_len")).alias("iso2"))
     )
+    return addrs.select("ip", "family").join(best, "ip", "left")
 
 
 def attach_countries(history: DataFrame, blocks: DataFrame) -> DataFrame:

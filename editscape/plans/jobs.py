@@ -2,8 +2,8 @@
 
 These are the entry points a scheduler calls; they read the raw inputs of the
 folder and build the answer lazily from the shared relations in
-``WikiData``.  Jobs that store or export data live in ``editscape.plans.load``
-and ``editscape.plans.exports``.
+``WikiData``.  Jobs that store or export data live in
+``editscape.plans.store_jobs`` (built on ``editscape.plans.load``).
 """
 
 from __future__ import annotations

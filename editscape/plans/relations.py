@@ -84,7 +84,11 @@ class WikiData:
 
     @cached_property
     def layers(self) -> DataFrame:
-        return load_boundary_layers(self.inputs.boundaries, country_code_patches(self.spark))
+        """The four polygon layers, persisted: every placement reads its layer twice
+        (grid cells and ring edges), and the layers are a fixed-size dimension
+        that does not grow with the edit history."""
+        layers = load_boundary_layers(self.inputs.boundaries, country_code_patches(self.spark))
+        return layers.persist(StorageLevel.MEMORY_AND_DISK)
 
     def layer(self, name: str) -> DataFrame:
         return layer(self.layers, name)

@@ -118,6 +118,7 @@ WHERE ns = 0 AND contributor IS NOT NULL GROUP BY ALL""",
     "revert_pair_counts": _C + "SELECT * FROM pair_counts",
     "mutual_revert_pairs": _C + "SELECT * FROM mutual",
     "mutual_reverter_count": _C + "SELECT * FROM mutual_users",
+    "page_controversy": _C + "SELECT * FROM scores",
     "extract_controversy_scores": _C + "SELECT * FROM scores",
     "controversy_csv_roundtrip": _C + "SELECT * FROM scores",
     "wiki_controversy_counts": _C
