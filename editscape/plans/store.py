@@ -47,6 +47,22 @@ EDITION_RELATIONS = [
 EDITION_DONE = "edition_done"
 
 
+#: Row keys that order a relation within an edition, in order of preference.
+ROW_KEYS = ("page", "gt_id", "revision", "id")
+
+
+def _by_edition_ranges(rows: DataFrame) -> DataFrame:
+    """Range-partition rows by (wiki, row key) ahead of a write partitioned by wiki.
+
+    Each task then holds a contiguous run of editions, so it writes one file
+    per edition it holds instead of one per edition in its input, while a
+    very large edition still spans many tasks because the range also splits
+    on the row key.
+    """
+    key = [c for c in ROW_KEYS if c in rows.columns][:1]
+    return rows.repartitionByRange("wiki", *key)
+
+
 class EditionStore:
     """Per-edition relations under ``root``, replaced by versioned writes."""
 
@@ -88,7 +104,7 @@ class EditionStore:
         run = run or new_run_id()
         path = f"{self.root}/{relation}/run={run}"
         keep = rows.where(F.col("wiki").isin(wikis)) if wikis else rows.where(F.lit(False))
-        keep.write.partitionBy("wiki").parquet(path)
+        _by_edition_ranges(keep).write.partitionBy("wiki").parquet(path)
         written = self.spark.read.schema(keep.schema).parquet(path).groupBy("wiki").agg(F.count(F.lit(1)).alias("rows"))
         listed = self.spark.createDataFrame([(w,) for w in wikis], "wiki string")
         counts = listed.join(written, "wiki", "left").select(
