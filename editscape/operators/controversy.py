@@ -156,3 +156,40 @@ def page_controversy(pages: DataFrame, history: DataFrame, block: int = 1024) ->
     return all_pages.join(scores, ["wiki", "page"], "left").select(
         "wiki", "ns", "page", F.coalesce("controversy_score", F.lit(0)).cast("bigint").alias("controversy_score")
     )
+
+
+def editor_revert_involvement(pair_counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """wiki, editor, reverts_made, reverts_received, mutual_pages, mutual_partners per edition.
+
+    ``editor`` is the identity text of ``editor_identity`` (user id or IP);
+    the hidden editor ('') stands for a different person on every page, so it
+    is left out.  Self reverts count as made and received.  ``mutual_pages``
+    counts the pages where the editor is in a mutual pair and
+    ``mutual_partners`` the (page, partner) pairs.  The three sources are
+    stacked and summed in one aggregation, so an editor with a very large
+    share of reverts is combined map-side rather than joined.
+    """
+    zero = F.lit(0).cast("bigint")
+    made = pair_counts.select("wiki", F.col("reverter").alias("editor"), F.col("n").alias("made"),
+                              zero.alias("received"), zero.alias("pages"), zero.alias("partners"))
+    received = pair_counts.select("wiki", F.col("reverted").alias("editor"), zero.alias("made"),
+                                  F.col("n").alias("received"), zero.alias("pages"), zero.alias("partners"))
+    per_page = (
+        pairs.select("wiki", "page", F.explode(F.array("a", "b")).alias("editor"))
+        .groupBy("wiki", "editor", "page")
+        .agg(F.count(F.lit(1)).alias("partners"))
+        .select("wiki", "editor", zero.alias("made"), zero.alias("received"), F.lit(1).cast("bigint").alias("pages"),
+                "partners")
+    )
+    return (
+        made.unionByName(received)
+        .unionByName(per_page)
+        .where(F.col("editor") != "")
+        .groupBy("wiki", "editor")
+        .agg(
+            F.sum("made").alias("reverts_made"),
+            F.sum("received").alias("reverts_received"),
+            F.sum("pages").alias("mutual_pages"),
+            F.sum("partners").alias("mutual_partners"),
+        )
+    )

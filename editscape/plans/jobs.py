@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscape.operators import approx, quality, rollups
+from editscape.operators import controversy as contro
 from editscape.operators.geoip import geoip_country as resolve_ips
 from editscape.operators.geotags import sparse_geotag_pages as sparse_pages
 from editscape.operators.revisions import revision_times
@@ -246,6 +247,12 @@ def editor_tenure(spark: SparkSession, root: str) -> DataFrame:
     """First and last edit of each registered editor per edition, with revision and page counts."""
     return rollups.editor_tenure(_data(spark, root).history)
 
+
+def editor_revert_involvement(spark: SparkSession, root: str) -> DataFrame:
+    """Reverts made and received and mutual-revert partners of each editor per edition."""
+    c = _data(spark, root).controversy
+    return contro.editor_revert_involvement(c["revert_pair_counts"], c["mutual_revert_pairs"])
+
 def page_controversy(spark: SparkSession, root: str) -> DataFrame:
     return _data(spark, root).page_controversy
 

@@ -488,3 +488,15 @@ SELECT e.gid, k.iso_a2, k.name, count(*) AS num_wikis, CAST(sum(e.n) AS BIGINT)
 FROM per_edition e LEFT JOIN countries k ON k.gid = e.gid GROUP BY e.gid, k.iso_a2, k.name""",
     }
 )
+
+RESULT_SQL["editor_revert_involvement"] = _C + """, made AS (SELECT wiki, reverter AS editor, count(*) AS n FROM events GROUP BY ALL),
+received AS (SELECT wiki, reverted AS editor, count(*) AS n FROM events GROUP BY ALL),
+sides AS (SELECT wiki, page, a AS editor, b AS partner FROM mutual UNION ALL SELECT wiki, page, b, a FROM mutual),
+mutual_by_editor AS (
+  SELECT wiki, editor, count(DISTINCT page) AS pages, count(*) AS partners FROM sides GROUP BY ALL),
+editors AS (SELECT wiki, editor FROM made UNION SELECT wiki, editor FROM received UNION SELECT wiki, editor FROM mutual_by_editor)
+SELECT e.wiki, e.editor, CAST(coalesce(m.n, 0) AS BIGINT) AS reverts_made, CAST(coalesce(r.n, 0) AS BIGINT) AS reverts_received,
+       CAST(coalesce(x.pages, 0) AS BIGINT) AS mutual_pages, CAST(coalesce(x.partners, 0) AS BIGINT) AS mutual_partners
+FROM editors e LEFT JOIN made m USING (wiki, editor) LEFT JOIN received r USING (wiki, editor)
+LEFT JOIN mutual_by_editor x USING (wiki, editor)
+WHERE e.editor <> ''"""

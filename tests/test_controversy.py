@@ -93,3 +93,28 @@ def test_windows_match_sequential_model(spark, pages, block):
         want_score, want_events = sequential_score(revs)
         assert scores.get(p, 0) == want_score
         assert events.get(p, []) == want_events
+
+
+def test_editor_revert_involvement_hand_case(spark):
+    from editscape.operators.controversy import editor_revert_involvement
+
+    pair_counts = spark.createDataFrame(
+        [
+            ("aw", 1, "A", "B", 2), ("aw", 1, "B", "A", 1), ("aw", 1, "A", "A", 1),
+            ("aw", 2, "A", "C", 1), ("aw", 2, "C", "A", 3), ("aw", 2, "", "A", 1),
+            ("bw", 1, "A", "B", 1),
+        ],
+        "wiki string, page long, reverter string, reverted string, n long",
+    )
+    pairs = spark.createDataFrame(
+        [("aw", 1, "A", "B", 3, 2), ("aw", 2, "A", "C", 4, 1)],
+        "wiki string, page long, a string, b string, n long, w long",
+    )
+    got = {tuple(r) for r in editor_revert_involvement(pair_counts, pairs).collect()}
+    assert got == {
+        ("aw", "A", 4, 6, 2, 2),
+        ("aw", "B", 1, 2, 1, 1),
+        ("aw", "C", 3, 1, 1, 1),
+        ("bw", "A", 1, 0, 0, 0),
+        ("bw", "B", 0, 1, 0, 0),
+    }
