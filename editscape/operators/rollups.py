@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from editscape.functions.numeric import share
 from editscape.functions.time import revision_year
 from editscape.operators.controversy import CONTROVERSY_THRESHOLD
+from editscape.operators.ordered import previous_in_group
 from editscape.operators.revisions import distinct_pages
 
 
@@ -413,3 +414,29 @@ def country_controversy_share(per_edition: DataFrame, countries: DataFrame) -> D
         .withColumn("controv_share", share("num_controv_articles", "num_articles"))
         .select("gid", "iso_a2", "name", "num_wikis", "num_articles", "num_controv_articles", "controv_share")
     )
+
+
+#: Relative rank accuracy of the median gap sketch (1 / value is the rank error).
+GAP_MEDIAN_ACCURACY = 10000
+
+
+def article_edit_intervals(article_history: DataFrame, block: int = 1024) -> DataFrame:
+    """wiki, page, revisions, gaps, max_gap_seconds, median_gap_seconds per article.
+
+    A gap is the time from one revision to the next in document order, in
+    seconds; it is counted only when both revisions carry a valid time and
+    can be negative for a backdated revision.  The lag is the two-level
+    document-order lag, so a very long history is still spread over tasks,
+    and the median is a mergeable percentile sketch (exact for groups
+    smaller than the accuracy, the lower median; otherwise within
+    1 / ``GAP_MEDIAN_ACCURACY`` of the rank), so no group is ever held whole.
+    """
+    revs = article_history.select("wiki", "page", "seq", F.unix_timestamp(F.col("timestamp").cast("timestamp")).alias("t"))
+    lagged = previous_in_group(revs, ["wiki", "page"], "seq", ["t"], block=block)
+    gap = F.col("t") - F.col("prev_t")
+    return lagged.groupBy("wiki", "page").agg(
+        F.count(_one()).alias("revisions"),
+        F.count(gap).alias("gaps"),
+        F.max(gap).alias("max_gap_seconds"),
+        F.percentile_approx(gap, 0.5, GAP_MEDIAN_ACCURACY).alias("median_gap_seconds"),
+    )

@@ -213,6 +213,11 @@ def country_controversy_share(spark: SparkSession, root: str) -> DataFrame:
     per_edition = rollups.country_controversy(d.article_country, d.page_controversy)
     return rollups.country_controversy_share(per_edition, d.layer("countries"))
 
+
+def article_edit_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per article: longest and median time between consecutive revisions, to find bursts of editing."""
+    return rollups.article_edit_intervals(_data(spark, root).history.where(F.col("ns") == 0))
+
 # controversy ----------------------------------------------------------------------------
 def editor_identity(spark: SparkSession, root: str) -> DataFrame:
     return _data(spark, root).controversy["editor_identity"]

@@ -500,3 +500,14 @@ SELECT e.wiki, e.editor, CAST(coalesce(m.n, 0) AS BIGINT) AS reverts_made, CAST(
 FROM editors e LEFT JOIN made m USING (wiki, editor) LEFT JOIN received r USING (wiki, editor)
 LEFT JOIN mutual_by_editor x USING (wiki, editor)
 WHERE e.editor <> ''"""
+
+#: Article edit intervals as DuckDB SQL.  It states the job's result exactly
+#: while an article has fewer timed gaps than the median sketch's accuracy
+#: (then the sketch keeps every value and returns the lower median), so the
+#: tests compare it there; it is not an entry of ``RESULT_SQL``.
+ARTICLE_EDIT_INTERVALS_SQL = _H + """SELECT wiki, page, count(*) AS revisions, count(g) AS gaps, max(g) AS max_gap_seconds,
+       quantile_disc(g, 0.5) AS median_gap_seconds
+FROM (SELECT wiki, page,
+             CAST(epoch("timestamp") - epoch(lag("timestamp") OVER (PARTITION BY wiki, page ORDER BY seq)) AS BIGINT) AS g
+      FROM history WHERE ns = 0)
+GROUP BY wiki, page"""

@@ -66,3 +66,28 @@ def test_country_controversy_share_sums_editions(spark):
     countries = spark.createDataFrame([(10, "XA", "Examplia")], "gid int, iso_a2 string, name string")
     got = {tuple(r) for r in country_controversy_share(per_edition, countries).collect()}
     assert got == {(10, "XA", "Examplia", 2, 10, 3, 0.3), (99, None, None, 1, 2, 0, 0.0)}
+
+
+def test_article_edit_intervals_against_sequential_gaps(spark):
+    from editscape.operators.rollups import article_edit_intervals
+
+    rows = [
+        ("aw", 1, 1, "2010-01-01 00:00:00"),
+        ("aw", 1, 2, "2010-01-01 00:00:10"),
+        ("aw", 1, 3, None),  # no valid time: both gaps around it are not counted
+        ("aw", 1, 4, "2010-01-01 00:01:00"),
+        ("aw", 1, 5, "2010-01-01 00:00:30"),  # backdated: a negative gap
+        ("aw", 1, 6, "2010-01-01 00:05:30"),
+        ("aw", 2, 7, "2011-05-05 05:05:05"),
+        ("bw", 1, 1, "2012-01-01 00:00:00"),
+        ("bw", 1, 3, "2012-01-02 00:00:00"),
+    ]
+    history = spark.createDataFrame(
+        [(w, p, s, _ts(t)) for w, p, s, t in rows], "wiki string, page long, seq long, timestamp timestamp_ntz"
+    )
+    got = {tuple(r) for r in article_edit_intervals(history, block=2).collect()}
+    assert got == {
+        ("aw", 1, 6, 3, 300, 10),  # gaps 10, -30 and 300
+        ("aw", 2, 1, 0, None, None),
+        ("bw", 1, 2, 1, 86400, 86400),
+    }
