@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscape.llm import mixture, paragraph_sketch, personal_data
+from editscape.llm import backoff_model, decontaminate, language, mixture, paragraph_sketch, personal_data, token_store
 from editscape.llm.common import read_table
+from editscape.session import new_run_id, scratch_path
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +34,36 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness and that to the next document."""
     return paragraph_sketch.compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, written to a store in doc_id order and read back from it."""
+    return stored_tokens(read_table(spark, folder, "documents"))
+
+
+def stored_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Write a token store for ``documents`` to the shared folder and read it; the tokenizer defaults to TOKENIZER_DIR's byte-level one."""
+    spark = documents.sparkSession
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = scratch_path(spark, "text", f"tokens-{new_run_id()}")
+    token_store.write_tokens(documents, path, tokenizer)
+    return token_store.read_tokens(spark, path)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, with its probability and whether the document is accepted."""
+    documents = read_table(spark, folder, "documents")
+    return language.identify(documents.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("address")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document; a fifth of the documents, chosen by their ids' checksums, is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    documents = read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return backoff_model.score_texts(documents, documents.filter("not held_out"))
