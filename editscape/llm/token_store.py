@@ -18,9 +18,12 @@ well. A store is a folder with two Parquet tables:
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,7 @@ DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_SAMPLE = 1000
 SHARD_BYTES = 4 << 20
 #: Words whose ids one worker keeps at hand.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 LEVEL = 3
 
 SHARD_SCHEMA = (
@@ -45,12 +48,21 @@ SHARD_SCHEMA = (
 )
 
 
+#: Letters, perhaps after a space, and then marks that are neither letters, digits nor white space.
+PLAIN_WORD = re.compile(r"( ?[^\W\d_]+)([^\w\s]*)")
+WIDE_GAP = re.compile(r"\s ")
+#: A byte-level vocabulary writes visible Latin-1 bytes as themselves and the others, in order, as the characters from 256 up.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer, word by word, and remembers the words.
+    """Encodes texts with a byte-level tokenizer, word by word, and remembers the words.
 
-    A byte-level tokenizer never joins characters across the gap between a
-    word and a space after it, so words with the space before them can be
-    encoded apart. Texts where white space comes before a space are encoded whole.
+    Such a tokenizer never joins characters across the gap between a word and a
+    space after it, so words with the space before them can be encoded apart.
+    Texts where white space comes before a space are encoded whole, and so are
+    all texts if the tokenizer is of another kind.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
@@ -58,27 +70,48 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         self.end = np.array([end_id], self.kind).tobytes()
+        described = json.loads(tokenizer_json)
+        splitter = described.get("pre_tokenizer") or {}
+        self.splits = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not described.get("normalizer")
+        self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _part(self, part: str) -> bytes:
+        """Ids of characters that the tokenizer keeps in one piece, straight from its model."""
+        letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return b"".join([token.id.to_bytes(self.kind.itemsize, "little") for token in self.model.tokenize(letters)])
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Ids of words as they are after a space."""
+        others = []
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(" " + word)
+            if plain and plain[1][1:].isalpha():
+                letters, marks = plain.groups()
+                if marks not in self.marks:
+                    self.marks[marks] = self._part(marks)
+                self.words[word] = self._part(letters) + self.marks[marks]
+            else:
+                others.append(word)
+        self.words.update(zip(others, self._ids([" " + word for word in others]), strict=True))
+
     def serialized(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as packed integers."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        split: list[list[str] | None] = []
-        unknown: dict[str, None] = {}
+            self.marks = {"": b""}
+        starts, rests = [], []
         for text in texts:
-            first, *rest = text.split(" ")
-            pieces = [first, *[" " + piece for piece in rest]]
-            if any(piece[-1:].isspace() for piece in pieces[:-1]):
-                pieces = [text]
-            split.append(pieces)
-            unknown.update(dict.fromkeys(piece for piece in pieces if piece not in self.words))
-        todo = list(unknown)
-        self.words.update(zip(todo, self._encode(todo), strict=True))
-        return [b"".join(map(self.words.__getitem__, pieces)) + self.end for pieces in split]
+            whole = not self.splits or WIDE_GAP.search(text)
+            first, *rest = (text,) if whole else text.split(" ")
+            starts.append(first)
+            rests.append(rest)
+        self._learn(set(filterfalse(self.words.__contains__, chain.from_iterable(rests))))
+        return [start + b"".join(map(self.words.__getitem__, rest)) + self.end for start, rest in zip(self._ids(starts), rests, strict=True)]
 
 
 @lru_cache(maxsize=2)
