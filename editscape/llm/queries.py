@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscape.llm import backoff_model, decontaminate, language, mixture, paragraph_sketch, personal_data, token_store
+from editscape.llm import backoff_model, decontaminate, language, mixture, near_duplicates, paragraph_sketch, personal_data, token_store
 from editscape.llm.common import read_table
 from editscape.session import new_run_id, scratch_path
 
@@ -67,3 +67,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     documents = read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return backoff_model.score_texts(documents, documents.filter("not held_out"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of near duplicates of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
