@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscape.llm import backoff_model, decontaminate, language, mixture, near_duplicates, paragraph_sketch, personal_data, token_store
+from editscape.llm import backoff_model, decontaminate, language, mixture, near_duplicates, paragraph_sketch, personal_data, repeated_spans, token_store
 from editscape.llm.common import read_table
 from editscape.session import new_run_id, scratch_path
 
@@ -72,3 +72,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of near duplicates of every document."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    left = repeated_spans.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
