@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscape.llm import backoff_model, decontaminate, language, mixture, near_duplicates, paragraph_sketch, personal_data, repeated_spans, token_store
+from editscape.llm import backoff_model, decontaminate, language, mixture, near_duplicates, page_text, paragraph_sketch, personal_data, repeated_spans, token_store
 from editscape.llm.common import read_table
 from editscape.session import new_run_id, scratch_path
 
@@ -78,3 +78,8 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what is left."""
     left = repeated_spans.remove_repeats(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    return page_text.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
