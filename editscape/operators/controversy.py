@@ -19,12 +19,12 @@ document-order lags use the skew-safe two-level form of ``previous_in_group``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscape.operators.ordered import previous_in_group
 from editscape.operators.revisions import distinct_pages
+from editscape.session import stored
 
 #: Articles at or above this score count as controversial in the summaries.
 CONTROVERSY_THRESHOLD = 1000
@@ -50,15 +50,13 @@ def revert_events(history: DataFrame, block: int = 1024) -> DataFrame:
     """wiki, page, seq, revision, reverter, reverted, reverted_seq for each revert.
 
     Each of the two document-order lags reads its input twice (rows and block
-    summaries), so both inputs are persisted (memory, then disk) and computed
-    once; a lost executor recomputes its part from lineage.
+    summaries), so both inputs are written to the shared checkpoint folder first.
     """
-    ident = _identities_with_hash(history).persist(StorageLevel.MEMORY_AND_DISK)
+    ident = stored(_identities_with_hash(history), "identities")
     keyed = previous_in_group(ident, ["wiki", "page"], "seq", ["sha1"], block=block)
-    keyed = (
-        keyed.where(F.col("prev_sha1").isNotNull())
-        .select("wiki", "page", "seq", "revision", "editor", F.col("prev_sha1").alias("key"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = stored(
+        keyed.where(F.col("prev_sha1").isNotNull()).select("wiki", "page", "seq", "revision", "editor", F.col("prev_sha1").alias("key")),
+        "replaced-texts",
     )
     matched = previous_in_group(keyed, ["wiki", "page", "key"], "seq", ["editor"], block=block)
     return matched.where(F.col("prev_seq").isNotNull()).select(
@@ -133,7 +131,7 @@ def controversy_tables(history: DataFrame, block: int = 1024) -> dict[str, DataF
     edits = editor_edit_counts(identities)
     events = revert_events(history, block=block)
     pair_counts = revert_pair_counts(events)
-    pairs = mutual_revert_pairs(pair_counts, edits).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = stored(mutual_revert_pairs(pair_counts, edits), "mutual-pairs")
     return {
         "editor_identity": identities,
         "editor_edit_counts": edits,

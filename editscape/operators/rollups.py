@@ -416,8 +416,6 @@ def country_controversy_share(per_edition: DataFrame, countries: DataFrame) -> D
     )
 
 
-#: Relative rank accuracy of the median gap sketch (1 / value is the rank error).
-GAP_MEDIAN_ACCURACY = 10000
 
 
 def article_edit_intervals(article_history: DataFrame, block: int = 1024) -> DataFrame:
@@ -427,16 +425,17 @@ def article_edit_intervals(article_history: DataFrame, block: int = 1024) -> Dat
     seconds; it is counted only when both revisions carry a valid time and
     can be negative for a backdated revision.  The lag is the two-level
     document-order lag, so a very long history is still spread over tasks,
-    and the median is a mergeable percentile sketch (exact for groups
-    smaller than the accuracy, the lower median; otherwise within
-    1 / ``GAP_MEDIAN_ACCURACY`` of the rank), so no group is ever held whole.
+    and the median is the exact lower one, from mergeable counts of equal gaps.
     """
-    revs = article_history.select("wiki", "page", "seq", F.unix_timestamp(F.col("timestamp").cast("timestamp")).alias("t"))
+    time = F.col("timestamp")  # counted without a time zone, so clock changes don't matter
+    days = F.datediff(time.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = days * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    revs = article_history.select("wiki", "page", "seq", seconds.alias("t"))
     lagged = previous_in_group(revs, ["wiki", "page"], "seq", ["t"], block=block)
     gap = F.col("t") - F.col("prev_t")
     return lagged.groupBy("wiki", "page").agg(
         F.count(_one()).alias("revisions"),
         F.count(gap).alias("gaps"),
         F.max(gap).alias("max_gap_seconds"),
-        F.percentile_approx(gap, 0.5, GAP_MEDIAN_ACCURACY).alias("median_gap_seconds"),
+        F.expr("percentile_disc(0.5) within group (order by t - prev_t)").cast("bigint").alias("median_gap_seconds"),
     )

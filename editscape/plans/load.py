@@ -13,6 +13,8 @@ first failing one.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +42,10 @@ def store_for(spark: SparkSession, name: str = "store") -> EditionStore:
 
 
 # validation -------------------------------------------------------------------------------
-def failing_editions(d: WikiData) -> DataFrame:
-    """wiki, reason for editions whose stored rows would break a key or not-null rule."""
+def failing_revisions(d: WikiData) -> DataFrame:
+    """wiki, reason for editions whose revision rows would break a key or not-null rule."""
     revs = d.revisions
-    rev_bad = (
+    return (
         revs.groupBy("wiki", "page", "revision")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -51,14 +53,19 @@ def failing_editions(d: WikiData) -> DataFrame:
         )
         .where((F.col("n") > 1) | (F.col("nulls") > 0))
         .select("wiki", F.lit("stored_revisions").alias("reason"))
+        .distinct()
     )
+
+
+def failing_editions(d: WikiData) -> DataFrame:
+    """wiki, reason for editions whose stored rows would break a key or not-null rule."""
     tag_bad = (
         d.geo_tags.groupBy("wiki", "gt_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where((F.col("n") > 1) | F.col("gt_id").isNull())
         .select("wiki", F.lit("stored_geo_tags").alias("reason"))
     )
-    return rev_bad.unionByName(tag_bad).distinct()
+    return failing_revisions(d).unionByName(tag_bad).distinct()
 
 
 # one batch of editions -------------------------------------------------------------------
@@ -152,10 +159,11 @@ def load_all_editions_into(spark: SparkSession, root: str, store: EditionStore,
     """
     d = WikiData(spark, root)
     ranked = catalog_editions(spark, root)
-    failing = {r.wiki for r in failing_editions(d).select("wiki").distinct().collect()}
+    failing = {r.wiki: r.reason for r in failing_editions(d).collect()}
     loadable = []
     for wiki in ranked:
         if wiki in failing:
+            warnings.warn(f"the load stopped before {wiki}: its {failing[wiki]} break a key or not-null rule", stacklevel=2)
             break
         loadable.append(wiki)
     todo = loadable

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from editscape.operators import controversy, geotags, rollups, spatial
@@ -40,11 +39,8 @@ class WikiData:
     # revisions -----------------------------------------------------------
     @cached_property
     def history(self) -> DataFrame:
-        """The history relation, persisted: most jobs read it in several branches
-        (IP lookup, article views, controversy), and column pruning makes those
-        branches different plans that Spark could not otherwise share."""
-        history = revision_history(self.inputs.dump_pages, self.inputs.dump_revisions)
-        return history.persist(StorageLevel.MEMORY_AND_DISK)
+        """The history relation, lazy: every job reads only the columns it needs, from the files as they are now."""
+        return revision_history(self.inputs.dump_pages, self.inputs.dump_revisions)
 
     @cached_property
     def revisions(self) -> DataFrame:
@@ -84,11 +80,8 @@ class WikiData:
 
     @cached_property
     def layers(self) -> DataFrame:
-        """The four polygon layers, persisted: every placement reads its layer twice
-        (grid cells and ring edges), and the layers are a fixed-size dimension
-        that does not grow with the edit history."""
-        layers = load_boundary_layers(self.inputs.boundaries, country_code_patches(self.spark))
-        return layers.persist(StorageLevel.MEMORY_AND_DISK)
+        """The four polygon layers, a fixed-size dimension that does not grow with the edit history."""
+        return load_boundary_layers(self.inputs.boundaries, country_code_patches(self.spark))
 
     def layer(self, name: str) -> DataFrame:
         return layer(self.layers, name)

@@ -69,6 +69,7 @@ class EditionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     # commits -------------------------------------------------------------------------------
     @property
@@ -101,6 +102,7 @@ class EditionStore:
         zero for editions without rows.
         """
         wikis = list(dict.fromkeys(wikis))
+        self._schemas[relation] = rows.select("wiki", *[c for c in rows.columns if c != "wiki"]).schema
         run = run or new_run_id()
         path = f"{self.root}/{relation}/run={run}"
         keep = rows.where(F.col("wiki").isin(wikis)) if wikis else rows.where(F.lit(False))
@@ -135,8 +137,11 @@ class EditionStore:
             self._append_commits(self.spark.createDataFrame(rows, COMMIT_SCHEMA))
 
     def completed_editions(self) -> list[str]:
-        """Editions whose last load stored all relations (a short list: one name per edition)."""
-        return [r.wiki for r in self.current(EDITION_DONE).select("wiki").collect()]
+        """Editions whose current relations all stem from one finished load (a short list: one name per edition)."""
+        done = self.current(EDITION_DONE).select("wiki", "run")
+        live = self.current().where(F.col("relation").isin(EDITION_RELATIONS))
+        runs = live.groupBy("wiki").agg(F.min("run").alias("run"), F.max("run").alias("last")).where("run = last")
+        return [r.wiki for r in done.join(runs, ["wiki", "run"]).select("wiki").collect()]
 
     # reads -----------------------------------------------------------------------------------
     def _paths(self, relation: str) -> list[str]:
@@ -144,8 +149,12 @@ class EditionStore:
         return [f"{self.root}/{relation}/run={r.run}/wiki={r.wiki}" for r in live.select("run", "wiki").collect()]
 
     def read(self, relation: str, schema: StructType | None = None) -> DataFrame:
-        """Current rows of a per-edition relation, ``wiki`` first."""
+        """Current rows of a per-edition relation, ``wiki`` first.
+
+        A relation without any row needs ``schema`` unless this store wrote it.
+        """
         paths = self._paths(relation)
+        schema = schema or self._schemas.get(relation)
         if not paths:
             if schema is None:
                 raise ValueError(f"relation {relation} has no stored rows and no schema was given")

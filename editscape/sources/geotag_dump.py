@@ -19,8 +19,8 @@ from editscape.functions.text import drop_invalid_utf8, mysql_unescape
 INSERT_PREFIX = "INSERT INTO `geo_tags` VALUES "
 #: One parenthesised tuple; quoted strings may hold any character.
 TUPLE_PATTERN = r"\(((?:[^'()]++|'(?:[^'\\]++|\\.)*+')*+)\)"
-#: One field of a tuple: a quoted string or an unquoted token.
-FIELD_PATTERN = r"'(?:[^'\\]++|\\.)*+'|[^,']++"
+#: One field of a tuple after its comma: a quoted string or an unquoted token, which may be empty.
+FIELD_PATTERN = r",('(?:[^'\\]++|\\.)*+'|[^,']*+)"
 #: A whole tuple body made of comma-separated fields.
 TUPLE_BODY_PATTERN = r"^(?:'(?:[^'\\]++|\\.)*+'|[^,']*+)(?:,(?:'(?:[^'\\]++|\\.)*+'|[^,']*+))*+$"
 #: Field names of a geo_tags tuple, in dump order.
@@ -46,12 +46,12 @@ def geotag_tuples(dump: DataFrame) -> DataFrame:
     """wiki, line_no, position, raw, tokens for every tuple of every INSERT line."""
     inserts = dump.where(F.col("line").cast("string").startswith(INSERT_PREFIX))
     lines = dump_text(inserts)
-    values = F.substring(F.col("text"), len(INSERT_PREFIX) + 1, 1 << 30)
+    values = F.substr(F.col("text"), F.lit(len(INSERT_PREFIX) + 1))
     tuples = lines.select(
         "wiki", "line_no", F.posexplode(F.regexp_extract_all(values, F.lit(TUPLE_PATTERN), 1)).alias("pos", "raw")
     )
     tokens = F.when(
-        F.col("raw").rlike(TUPLE_BODY_PATTERN), F.regexp_extract_all(F.col("raw"), F.lit(FIELD_PATTERN), 0)
+        F.col("raw").rlike(TUPLE_BODY_PATTERN), F.regexp_extract_all(F.concat(F.lit(","), "raw"), F.lit(FIELD_PATTERN), 1)
     )
     return tuples.select(
         "wiki", "line_no", (F.col("pos") + 1).cast("int").alias("position"), "raw", tokens.alias("tokens")

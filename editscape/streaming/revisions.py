@@ -48,7 +48,8 @@ def revision_stream(spark: SparkSession, source: str, schema, max_files_per_trig
 
 def _append_batch(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        # A batch that is run again after a restart replaces its own folder.
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 

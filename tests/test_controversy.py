@@ -1,8 +1,9 @@
-"""Controversy operators against hand-worked cases and a sequential model of the definition."""
+"""Controversy operators against hand-worked cases and a model of the definition."""
 
 from __future__ import annotations
 
 import collections
+import itertools
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,29 +11,28 @@ from hypothesis import strategies as st
 from editscape.operators.controversy import controversy_tables
 
 
-def sequential_score(revs):
-    """Score and revert events of one page, walking its revisions in order.
+def score_by_definition(revs):
+    """Score and revert events of one page, straight from the definition.
 
-    ``revs`` is a list of (editor, hash or None) in document order.
+    ``revs`` is a list of (editor, hash or None) in document order. An editor who
+    replaces a text reverts whoever replaced the same text last.
     """
-    edits = collections.Counter(e for e, _ in revs)
-    author, reverts, events, prev = {}, collections.Counter(), [], None
-    for editor, h in revs:
-        if prev is not None:
-            if prev in author:
-                reverts[(editor, author[prev])] += 1
-                events.append((editor, author[prev]))
-            author[prev] = editor
-        prev = h
-    mutual = {}
-    for (u1, u2) in reverts:
-        if u1 != u2 and reverts.get((u2, u1), 0) > 0:
-            a, b = sorted((u1, u2))
-            mutual[(a, b)] = reverts[(a, b)] + reverts[(b, a)]
-    users = {u for pair in mutual for u in pair}
-    ordered = sorted(mutual.items(), key=lambda kv: (-kv[1], -min(edits[kv[0][0]], edits[kv[0][1]]), kv[0]))
-    score = sum(n * min(edits[a], edits[b]) for (a, b), n in ordered[1:]) * len(users)
-    return score, events
+    replaced = [(text, editor) for (_, text), (editor, _) in itertools.pairwise(revs) if text is not None]
+    events = []
+    for k, (text, editor) in enumerate(replaced):
+        earlier = [who for seen, who in replaced[:k] if seen == text]
+        events += [(editor, earlier[-1])] if earlier else []
+    edits = [editor for editor, _ in revs]
+    pairs = []
+    for a, b in itertools.combinations(sorted(set(edits)), 2):
+        there, back = events.count((a, b)), events.count((b, a))
+        if there and back:
+            pairs.append((there + back, min(edits.count(a), edits.count(b)), {a, b}))
+    if not pairs:
+        return 0, events
+    top = max((n, weight) for n, weight, _ in pairs)
+    total = sum(n * weight for n, weight, _ in pairs) - top[0] * top[1]
+    return total * len(set().union(*(both for _, _, both in pairs))), events
 
 
 HAND_CASES = {
@@ -90,7 +90,7 @@ def test_windows_match_sequential_model(spark, pages, block):
     for r in tables["revert_events"].orderBy("page", "seq").collect():
         events[r.page].append((r.reverter, r.reverted))
     for p, revs in enumerate(pages):
-        want_score, want_events = sequential_score(revs)
+        want_score, want_events = score_by_definition(revs)
         assert scores.get(p, 0) == want_score
         assert events.get(p, []) == want_events
 

@@ -94,3 +94,14 @@ def test_tag_choice(spark):
               "type string, name string, country string, region string")
     chosen = {r.page: r.id for r in article_geotag_primary(spark.createDataFrame(rows, schema)).collect()}
     assert chosen == {1: 2, 2: 3, 3: 5}
+
+
+def test_geotag_tuples_keep_empty_fields(spark):
+    from editscape.sources.geotag_dump import classify_tuples, geotag_tuples
+
+    good = "1,2,'earth',1,10.5,20.5,NULL,'city','A, (b)','DE',''"
+    tuples = [good, good.replace("10.5", ""), good + ",", good.replace(",NULL", "")]
+    line = "INSERT INTO `geo_tags` VALUES " + ",".join(f"({t})" for t in tuples) + ";"
+    dump = spark.createDataFrame([("w", 1, bytearray(line.encode()))], "wiki string, line_no long, line binary")
+    reasons = [r.reason for r in classify_tuples(geotag_tuples(dump)).orderBy("position").collect()]
+    assert reasons == [None, "gt_lat", "field_count", "field_count"]
