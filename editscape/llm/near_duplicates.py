@@ -156,7 +156,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """The class of every document: (doc_id, class_id, links, class_rank).
+    """The class of every document: (doc_id, class_id, links, class_rank, text_md5).
 
     Reads doc_id and text; other columns are ignored. One row per input row.
     ``class_id`` is the smallest doc_id that the document is linked to, directly
@@ -165,7 +165,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Equal texts are always linked; null counts as an empty text. A text without
     words is linked to equal texts only. Rows that repeat a doc_id count as
-    documents of their own. Null ids come after all others.
+    documents of their own. Null ids come after all others. ``text_md5`` tells
+    different texts with one id, or without any, apart.
     """
     length = prefix_length()
     hashed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.md5("text"))
@@ -206,13 +207,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "node", F.col("first.doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), (F.col("first.node") == F.col("node")).alias("_leads")
     )
     leads = F.col("_leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return signed.select("doc_id", "node").join(known, "node").select("doc_id", "class_id", "links", F.when(leads, 1).otherwise(2).alias("class_rank"))
+    return signed.select("doc_id", "node").join(known, "node").select("doc_id", "class_id", "links", F.when(leads, 1).otherwise(2).alias("class_rank"), F.col("node").alias("text_md5"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents with one of each class, all their columns kept.
 
-    Rows that repeat the kept document, id and text, are dropped too.
+    Rows that repeat the kept document, id and text, are dropped too. Documents
+    of different classes stay even if they share an id or have none.
     """
-    kept = near_duplicates(documents).filter("class_rank = 1").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    kept = near_duplicates(documents).filter("class_rank = 1").select(F.col("doc_id").alias("_kept"), F.col("text_md5").alias("_md5")).distinct()
+    md5 = "_" + max(documents.columns, key=len)  # longer than every other name
+    marked = documents.withColumn(md5, F.md5(F.coalesce("text", F.lit(""))))
+    same = marked["doc_id"].cast("long").eqNullSafe(kept["_kept"]) & (marked[md5] == kept["_md5"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", md5]).drop(md5)

@@ -71,6 +71,14 @@ def test_near_duplicates_form_classes(spark):
     assert [rows[k].links for k in range(6)] == [2, 2, 2, 0, 1, 1]
 
 
+def test_one_of_each_class_keeps_texts_that_share_an_id(spark):
+    one, other, third = words(11, 80), words(12, 80), words(13, 80)
+    rows = [(None, one), (None, other), (None, one), (1, other), (2, third), (2, third), (2, words(14, 80)), (3, None), (3, "")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(row.text or "" for row in kept.collect()) == sorted(["", one, other, third, words(14, 80)])
+
+
 def test_benchmark_passage_with_substitutions(spark):
     item = words(7, 30).split()
     item[14] = "other"
