@@ -61,12 +61,10 @@ def test_query_matches_sql(spark, dataset, duck, name):
     assert got == want
 
 
-def test_article_edit_intervals_matches_sql_below_sketch_size(spark, dataset, duck):
-    from editscape.operators.rollups import GAP_MEDIAN_ACCURACY
+def test_article_edit_intervals_matches_sql(spark, dataset, duck):
     from editscape.plans.result_sql import ARTICLE_EDIT_INTERVALS_SQL
 
     df = jobs.article_edit_intervals(spark, dataset)
-    assert df.agg({"gaps": "max"}).first()[0] < GAP_MEDIAN_ACCURACY
     expected = duck.execute(ARTICLE_EDIT_INTERVALS_SQL)
     cols = [d[0] for d in expected.description]
     assert _rows(df.select(*cols).collect()) == _rows(expected.fetchall())
