@@ -1,257 +1,227 @@
 """Score texts with an n-gram language model held as a weighted backoff automaton.
 
-The model's states are the word sequences it knows. A state has an arc for every
-word that is known to follow it, with a smoothed log-probability, and a failure
-arc to the next shorter sequence, with the weight of backing off. One pass from
-left to right carries the state along and adds up the logs.
-
-Counts cover the whole training text. Words and sequences that make up a fixed
-share of all tokens form the automaton, so its size has a bound that doesn't
-depend on the corpus. The exact counts of all other words are looked up by a join.
+The model's states are the contexts of up to two words that occur in training. A
+state has an arc for every word that follows it, and a failure arc to the next
+shorter context. With n occurrences of a context, the failure arc weighs
+PRIOR / (n + PRIOR), and an arc adds the word's own share to what the failure arc
+leads to. All sequences count, down to those that occur once.
+
+The automaton grows with the training text, so no process holds it. Its arcs are
+counts of sequences, spread by the sequences' hashes. Texts are read in blocks; a
+block asks each part of the automaton for the counts of its own sequences, and then
+adds up the logs of all its texts.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editscape.llm.common import stored
+from editscape.llm.common import shuffle_partitions, sorted_groups, stored
+from editscape.llm.repeated_spans import _BASE, _BYTES, _mixed, _powers
 
-#: Share of all tokens from which a word (at most 1,000,000) or a sequence (at most 100,000 of each length) is part of the automaton.
-WORD_SHARE = 1e-6
-SEQUENCE_SHARE = 1e-5
 ORDER = 3
 #: Added to every word's count.
 ADDED = 0.5
 #: Occurrences of a context that the shorter context's prediction is worth.
 PRIOR = 50.0
-#: Ends a text; no word can hold it.
-END = b"\n"
-#: Distinct keys that a task gathers before it passes them on.
-HELD_KEYS = 1_000_000
+#: Hash of the end of a text, which is no word.
+END = np.uint64(0x9E3779B97F4A7C15)
+#: Text in a block, but for a single longer text, and tokens for which one part of the automaton answers.
+BLOCK_BYTES = 8_000_000
+PART_TOKENS = 1_500_000
 
+_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, then the end."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    words.append(END)
-    return words
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of words, none of which is empty."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+    begins = np.cumsum(lengths) - lengths
+    _, offsets, data = words.cast(pa.string()).buffers()
+    codes = np.frombuffer(data, np.uint8)[np.frombuffer(offsets, np.int32)[words.offset] :][: int(lengths.sum())]
+    places = np.arange(len(codes)) - np.repeat(begins, lengths)
+    return _mixed(np.add.reduceat(_BYTES[codes] * _powers(_BASE, int(lengths.max()))[places], begins) + lengths.astype(np.uint64))
 
-def count_words(training: DataFrame) -> DataFrame:
-    """How often each token occurs: (word, n)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                held.update(tokens(text.as_py()))
-                if len(held) > HELD_KEYS:
-                    yield _counts(held)
-                    held.clear()
-        if held:
-            yield _counts(held)
-
-    return training.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _counts(held: Counter[bytes]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], names=["word", "n"])
-
-
-def count_sequences(training: DataFrame, ids: dict[bytes, int], shorter: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences one word longer than ``shorter`` that occur ``least`` times or more: rows of word numbers, and counts.
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and the place of every key among them.
 
-    A sequence can only be that frequent if both sequences it is made of are, so
-    others aren't counted. ``shorter`` None stands for single words.
+    Sorting the upper bits together with the positions is much faster than sorting positions by key.
     """
-    width = len(ids)
-    ranks = None if shorter is None else {tuple(row): k for k, row in enumerate(shorter.tolist())}
-    shared = training.sparkSession.sparkContext.broadcast((ids, ranks))
-    size = 2 if shorter is None else shorter.shape[1] + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, ranks = shared.value
-        held: list[int] = []
-
-        def flush() -> pa.RecordBatch:
-            numbers = np.array(held, np.int64)
-            if ranks is None:
-                both = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-                keys = (numbers[:-1] * width + numbers[1:])[both]
-            else:
-                # Number of the shorter sequence that begins at each place, then the word after it.
-                known = np.array([ranks.get(key, -1) for key in zip(*(held[k:] for k in range(size - 1)), strict=False)], np.int64)
-                both = (known[:-1] >= 0) & (known[1:] >= 0)
-                keys = (known[:-1] * width + numbers[size - 1 :])[both]
-            found, n = np.unique(keys, return_counts=True)
-            return pa.record_batch([pa.array(found), pa.array(n.astype(np.int64))], names=["key", "n"])
-
-        for batch in batches:
-            for text in batch.column("text"):
-                held.extend([ids.get(word, -1) for word in tokens(text.as_py())])
-                held.append(-1)
-                if len(held) > 2 * HELD_KEYS:
-                    yield flush()
-                    held.clear()
-        if len(held) >= size:
-            yield flush()
-
-    totals = training.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = totals.filter(F.col("n") >= least).toPandas().sort_values("key")  # a fixed share of all tokens: a bounded number
-    keys, n = found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-    before = (keys // width)[:, None] if shorter is None else shorter[keys // width]
-    return np.hstack([before, (keys % width)[:, None]]), n
-
-
-class Automaton(NamedTuple):
-    """States are numbered; state 0 knows nothing of what came before."""
-
-    words: dict[bytes, int]
-    #: For single words: log10 probability, and the state after them.
-    word_logs: list[float]
-    word_states: list[int]
-    #: state * number of words + word -> (log10 probability, next state)
-    arcs: dict[int, tuple[float, int]]
-    #: Failure arcs: next shorter state, and log10 weight of going there.
-    shorter: list[int]
-    weights: list[float]
-
-    def score(self, words: list[bytes]) -> tuple[float, float, list[bytes]]:
-        """log10 probability of a text and of its words alone, and the words that the automaton lacks.
-
-        The lacking words' own probabilities are in neither sum; the weights of
-        backing off to them are.
-        """
-        numbers, logs, states, arcs, shorter, weights, width = self.words.get, self.word_logs, self.word_states, self.arcs, self.shorter, self.weights, len(self.words)
-        total = alone = 0.0
-        state, lacking = 0, []
-        for word in words:
-            number = numbers(word)
-            if number is None:
-                while state:
-                    total += weights[state]
-                    state = shorter[state]
-                lacking.append(word)
-                continue
-            alone += logs[number]
-            while state:
-                arc = arcs.get(state * width + number)
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += weights[state]
-                state = shorter[state]
-            else:
-                total += logs[number]
-                state = states[number]
-        return total, alone, lacking
-
-
-def build_automaton(words: list[bytes], counts: list[int], sequences: list[tuple[np.ndarray, np.ndarray]], total: int, distinct: int) -> Automaton:
-    """States and arcs for the kept words and for sequences of two words and more, shortest first.
-
-    A sequence's probability mixes its count with the shorter context's
-    prediction; backing-off weights make each state's probabilities sum to 1.
+    bits = np.uint64(len(keys).bit_length())
+    packed = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    ranked = keys[order]
+    for at in np.flatnonzero(ranked[1:] < ranked[:-1]).tolist():  # a few keys differ in their lower bits alone
+        upper = packed[at] >> bits << bits
+        begin, end = np.searchsorted(packed, np.array([upper, upper | ((np.uint64(1) << bits) - np.uint64(1))], np.uint64)).tolist()
+        order[begin:end] = order[begin:end][np.argsort(keys[order[begin:end]], kind="stable")]
+        ranked[begin:end] = keys[order[begin:end]]
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = ranked[1:] != ranked[:-1]
+    where = np.empty(len(keys), np.int64)
+    where[order] = np.cumsum(fresh) - 1
+    return ranked[fresh], where
+
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ASCII white space with A-Z in lower case, then the end, for each text.
+
+    Returns the hashes of the distinct words, all tokens as places in that list,
+    and each text's number of tokens.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    found, owners = pc.list_flatten(split), pc.list_parent_indices(split)
+    real = pc.not_equal(found, "")
+    coded = found.filter(real).dictionary_encode()
+    hashes = np.append(_hashes(coded.dictionary), END)
+    lengths = np.bincount(owners.filter(real).to_numpy(), minlength=len(texts)) + 1
+    numbers = np.full(int(lengths.sum()), len(hashes) - 1, np.int32)
+    inside = np.ones(len(numbers), bool)
+    inside[np.cumsum(lengths) - 1] = False
+    numbers[inside] = coded.indices.to_numpy()
+    return hashes, numbers, lengths
+
+
+def sequences(hashes: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Distinct sequences of a block, in ascending order of their 64-bit keys.
+
+    Also returns, for each length, the tokens that end such a sequence within their
+    text, and then the place of every one of these sequences in the distinct ones.
+    Keys of single words are odd, others even.
     """
-    size = total + ADDED * (distinct + 1)
-    chance = {(k,): (n + ADDED) / size for k, n in enumerate(counts)}
-    seen: dict[tuple[int, ...], int] = {(k,): n for k, n in enumerate(counts)}
-    followers: dict[tuple[int, ...], list[int]] = {}
-    backoff: dict[tuple[int, ...], float] = {(): 1.0}
-
-    def probability(context: tuple[int, ...], word: int) -> float:
-        weight = 1.0
-        while context and (*context, word) not in chance:
-            weight *= backoff.get(context, 1.0)
-            context = context[1:]
-        return weight * chance[(*context, word)]
-
-    for rows, found in sequences:
-        longest: dict[tuple[int, ...], list[int]] = {}
-        for row, n in zip(map(tuple, rows.tolist()), found.tolist(), strict=True):
-            seen[row] = n
-            longest.setdefault(row[:-1], []).append(row[-1])
-        fresh = {}
-        for context, after in longest.items():
-            lower = [probability(context[1:], word) for word in after]
-            own = [(seen[(*context, word)] + PRIOR * p) / (seen[context] + PRIOR) for word, p in zip(after, lower, strict=True)]
-            fresh |= {(*context, word): p for word, p in zip(after, own, strict=True)}
-            backoff[context] = max(1.0 - math.fsum(own), 1e-9) / max(1.0 - math.fsum(lower), 1e-9)
-        chance |= fresh
-        followers |= longest
-
-    states = {(): 0} | {context: k for k, context in enumerate(followers, 1)}
-
-    def state_after(sequence: tuple[int, ...]) -> int:
-        while sequence not in states:
-            sequence = sequence[1:]
-        return states[sequence]
-
-    arcs = {states[context] * len(words) + word: (math.log10(chance[(*context, word)]), state_after((*context, word))) for context, after in followers.items() for word in after}
-    return Automaton(
-        {word: k for k, word in enumerate(words)}, [math.log10(chance[(k,)]) for k in range(len(words))], [state_after((k,)) for k in range(len(words))],
-        arcs, [0, *[state_after(context[1:]) for context in followers]], [0.0, *[math.log10(backoff[context]) for context in followers]],
-    )
-
-
-def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
+    words = hashes[numbers]
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ends, keys, longer = [np.arange(len(words))], [words | np.uint64(1)], words
+    for size in range(2, ORDER + 1):
+        longer = _mixed((np.concatenate((longer[:1], longer[:-1])) ^ np.uint64(size)) * _FACTOR + words)
+        ends.append(np.flatnonzero(place >= size - 1))
+        keys.append(longer[ends[-1]] & ~np.uint64(1))
+    distinct, where = _distinct(np.concatenate(keys))
+    return distinct, ends, where
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed; equal bytes of all numbers lie together."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * count, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view(np.uint64).ravel()
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each block with the training counts of the sequences that it asks for."""
+    for (part,), group in sorted_groups(batches, ["part"]):
+        blocks, scored, sizes = (group.column(k).to_pylist() for k in ("block", "scored", "n"))
+        keys = np.concatenate([np.cumsum(_unpacked(data.as_py(), n), dtype=np.uint64) for data, n in zip(group.column("keys"), sizes, strict=True)])
+        times = np.concatenate([_unpacked(data.as_py(), n) for data, n in zip(group.column("times"), sizes, strict=True)])
+        distinct, where = _distinct(keys)
+        totals = np.bincount(where, weights=times).astype(np.uint64)
+        of_words = totals[distinct & np.uint64(1) == 1]
+        n_words, n_tokens, at = int(np.count_nonzero(of_words)), int(of_words.sum()), 0
+        for block, wanted, n in zip(blocks, scored, sizes, strict=True):
+            answer = _packed(totals[where[at : at + n]]) if wanted else None
+            at += n
+            columns = [pa.array([block]), pa.array([part], pa.int32()), pa.array([n]), pa.array([answer], pa.binary()), pa.array([n_words]), pa.array([n_tokens])]
+            yield pa.record_batch(columns, names=["block", "part", "n", "counts", "n_words", "n_tokens"])
+            n_words = n_tokens = 0
+
+
+def score_texts(documents: DataFrame, training: DataFrame | str) -> DataFrame:
     """Score every document with a model of the ``training`` rows' texts.
 
-    Reads text of both and keeps the other columns of ``documents``, which may
-    not be named as the new ones: n_tokens, n_known (tokens that occur in
-    training), train_tokens, base_score (log10 probability of the words taken
-    alone, each count raised by ADDED) and score (that of the model).
+    ``training`` is a table of its own, or a condition that picks rows of
+    ``documents``; those are then read once for both. Reads text of both and keeps
+    the other columns of ``documents``, which may not be named as the new ones:
+    n_tokens, n_known (tokens that occur in training), train_tokens, base_score
+    (log10 probability of the words taken alone, each count raised by ADDED) and
+    score (that of the model).
 
     A null text counts as empty and has the end alone. Without training rows all
     scores are those of unseen words. Repeated rows are scored each.
     """
-    counts = stored(count_words(training), "model-words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter(F.col("n") >= max(1.0, WORD_SHARE * total)).orderBy(F.desc("n"), "word").toPandas()
-    words, found = [bytes(w) for w in frequent["word"]], [int(n) for n in frequent["n"]]
-    least = max(2.0, SEQUENCE_SHARE * total)
-    ids = {word: k for k, (word, n) in enumerate(zip(words, found, strict=True)) if n >= least}
-    sequences: list[tuple[np.ndarray, np.ndarray]] = []
-    while ids and len(sequences) < ORDER - 1 and (not sequences or len(sequences[-1][0])):
-        sequences.append(count_sequences(training, ids, sequences[-1][0] if sequences else None, least))
-    shared = documents.sparkSession.sparkContext.broadcast(build_automaton(words, found, sequences, total, distinct))
-
     kept = [name for name in documents.columns if name != "text"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton: Automaton = shared.value
-        first = TaskContext.get().partitionId() << 33
+    if isinstance(training, str):
+        rows = documents.select("text", F.coalesce(F.expr(training), F.lit(False)).alias("_trains"), F.lit(True).alias("_scored"), F.struct(F.lit(0).alias("_"), *kept).alias("_kept"))
+    else:
+        own = documents.select("text", F.lit(False).alias("_trains"), F.lit(True).alias("_scored"), F.struct(F.lit(0).alias("_"), *kept).alias("_kept"))
+        rows = own.unionByName(training.select("text", F.lit(True).alias("_trains"), F.lit(False).alias("_scored"), F.lit(None).cast(own.schema["_kept"].dataType).alias("_kept")))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            texts = pc.fill_null(batch.column("text"), "")
+            filled = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // BLOCK_BYTES
+            edges = [0, *(np.flatnonzero(filled[1:] != filled[:-1]) + 1).tolist(), len(texts)]
+            for begin, end in zip(edges[:-1], edges[1:], strict=True):
+                if begin == end:
+                    continue
+                hashes, numbers, lengths = tokens(texts[begin:end])
+                part = batch.slice(begin, end - begin)
+                trains = part.column("_trains").to_numpy(zero_copy_only=False)
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.select(["_scored", "_kept"]).schema) as stream:
+                    stream.write_batch(part.select(["_scored", "_kept"]))
+                scored = pc.any(part.column("_scored")).as_py()
+                values = [block, scored, len(numbers), hashes.tobytes(), numbers.tobytes(), lengths.astype(np.int64).tobytes(), trains.tobytes(), sink.getvalue().to_pybytes()]
+                yield pa.record_batch([pa.array([value]) for value in values], names=["block", "scored", "size", "hashes", "numbers", "lengths", "trains", "rows"])
+                block += 1
+
+    blocks = stored(rows.mapInArrow(read, "block long, scored boolean, size long, hashes binary, numbers binary, lengths binary, trains binary, rows binary"), "model-blocks")
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    parts = max(shuffle_partitions(documents.sparkSession), size // PART_TOKENS + 1)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                of_text = tokens(text.as_py())
-                rows.append((len(of_text), *automaton.score(of_text)))
-            lengths, scores, alone, lacking = zip(*rows, strict=True) if rows else ((), (), (), ())
-            new = [
-                pa.array(range(first, first + len(rows)), pa.int64()), pa.array(lengths, pa.int64()), pa.array(scores, pa.float64()),
-                pa.array(alone, pa.float64()), pa.array(lacking, pa.list_(pa.binary())),
-            ]
-            first += len(rows)
-            yield pa.record_batch([*[batch.column(name) for name in kept], *new], names=[*kept, "_row", "n_tokens", "score", "base_score", "_lacking"])
-
-    schema = ", ".join([*[f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in kept], "_row long, n_tokens long, score double, base_score double, _lacking array<binary>"])
-    scored = stored(documents.mapInArrow(score, schema), "model-scores")
-    size = total + ADDED * (distinct + 1)
-    lacking = scored.select("_row", F.explode("_lacking").alias("word")).join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    rest = lacking.groupBy("_row").agg(F.sum(F.log10((n + ADDED) / size)).alias("_rest"), F.sum((n == 0).cast("long")).alias("_unseen"))
-    added = F.coalesce("_rest", F.lit(0.0))
-    return scored.join(rest, "_row", "left").select(
-        *[F.col(f"`{name}`") for name in kept], "n_tokens", (F.col("n_tokens") - F.coalesce("_unseen", F.lit(0))).alias("n_known"), F.lit(int(total)).alias("train_tokens"),
-        (F.col("base_score") + added).alias("base_score"), (F.col("score") + added).alias("score"),
-    )
+            for block, scored, *data in zip(*(batch.column(k) for k in ("block", "scored", "hashes", "numbers", "lengths", "trains")), strict=True):
+                hashes, numbers, lengths, trains = (np.frombuffer(x.as_py(), kind) for x, kind in zip(data, (np.uint64, np.int32, np.int64, bool), strict=True))
+                keys, ends, where = sequences(hashes, numbers, lengths)
+                of_training = np.repeat(trains, lengths)
+                times = np.bincount(where, weights=np.concatenate([of_training[k] for k in ends]), minlength=len(keys)).astype(np.uint64)
+                edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+                for part, (begin, end) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                    if begin < end:
+                        steps = np.diff(keys[begin:end], prepend=np.uint64(0))
+                        columns = [pa.array([part], pa.int32()), pa.array([block.as_py()]), pa.array([scored.as_py()]), pa.array([end - begin]), pa.array([_packed(steps)]), pa.array([_packed(times[begin:end])])]
+                        yield pa.record_batch(columns, names=["part", "block", "scored", "n", "keys", "times"])
+
+    asked = blocks.select("block", "scored", "hashes", "numbers", "lengths", "trains").mapInArrow(ask, "part int, block long, scored boolean, n long, keys binary, times binary")
+    counted = asked.repartitionById(parts, "part").sortWithinPartitions("part")
+    answers = stored(counted.mapInArrow(_count, "block long, part int, n long, counts binary, n_words long, n_tokens long"), "model-counts")
+    distinct, total = answers.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        hashes, numbers, lengths = (np.frombuffer(block.column(k)[0].as_py(), kind) for k, kind in (("hashes", np.uint64), ("numbers", np.int32), ("lengths", np.int64)))
+        _, ends, where = sequences(hashes, numbers, lengths)
+        counts = counts.sort_by("part")
+        known = np.concatenate([_unpacked(data.as_py(), n.as_py()) for data, n in zip(counts.column("counts"), counts.column("n"), strict=True)]).astype(np.float64)[where]
+        begins = np.cumsum(lengths) - lengths
+        seen, at = known[: len(numbers)], len(numbers)
+        chance = (seen + ADDED) / (total + ADDED * (distinct + 1))
+        alone, n_known = np.add.reduceat(np.log10(chance), begins), np.add.reduceat((seen > 0).astype(np.int64), begins)
+        for last in ends[1:]:
+            found = np.zeros(len(numbers))
+            found[last] = known[at : at + len(last)]
+            at += len(last)
+            chance[last] = (found[last] + PRIOR * chance[last]) / (seen[last - 1] + PRIOR)
+            seen = found
+        rows = pa.ipc.open_stream(block.column("rows")[0].as_py()).read_all().combine_chunks()
+        columns = [pc.struct_field(rows.column("_kept"), name) for name in kept]
+        new = [lengths, n_known, np.full(len(lengths), total, np.int64), alone, np.add.reduceat(np.log10(chance), begins)]
+        return pa.table([*columns, *map(pa.array, new)], names=[*kept, *"n_tokens n_known train_tokens base_score score".split()]).filter(rows.column("_scored"))
+
+    schema = ", ".join([*[f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in kept], "n_tokens long, n_known long, train_tokens long, base_score double, score double"])
+    texts = blocks.filter("scored").select("block", "hashes", "numbers", "lengths", "rows")
+    return texts.groupBy("block").cogroup(answers.filter("counts is not null").select("block", "part", "n", "counts").groupBy("block")).applyInArrow(score, schema)

@@ -66,7 +66,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document; a fifth of the documents, chosen by their ids' checksums, is held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     documents = read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    return backoff_model.score_texts(documents, documents.filter("not held_out"))
+    return backoff_model.score_texts(documents, "not held_out")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from editscape.llm import (
     backoff_model,
@@ -109,6 +110,29 @@ def test_model_beats_single_words_on_held_out_text(spark):
     assert held_out["score"].sum() > 0.7 * held_out["base_score"].sum()
 
 
+def test_model_counts_rare_sequences(spark):
+    """A pair and a triple that occur once in 400,000 words, against the formula worked by hand."""
+    docs = spark.createDataFrame([(0, "Rare pair here"), (1, None)], "doc_id long, text string")
+    training = spark.createDataFrame([(" ".join(["x"] * 4000),)] * 100 + [("rare pair here",)], "text string")
+    found = {r.doc_id: r for r in backoff_model.score_texts(docs, training).collect()}
+    total = 400_000 + 100 + 4
+    alone = [(n + 0.5) / (total + 0.5 * 6) for n in (1, 1, 1, 101)]
+    pairs = [(1 + 50 * p) / 51 for p in alone[1:]]
+    triples = [(1 + 50 * p) / 51 for p in pairs[1:]]
+    assert (found[0].n_tokens, found[0].n_known, found[0].train_tokens, found[1].n_tokens) == (4, 4, total, 1)
+    assert found[0].base_score == pytest.approx(np.log10(alone).sum())
+    assert found[0].score == pytest.approx(np.log10([alone[0], pairs[0], *triples]).sum())
+    picked = backoff_model.score_texts(training.withColumn("long", F.length("text") > 20), "long").filter("not long").first()
+    assert (picked.n_tokens, picked.n_known, picked.train_tokens) == (4, 1, 400_100)
+
+
+def test_distinct_keys_that_share_upper_bits():
+    chosen = np.random.default_rng(3)
+    keys = chosen.integers(0, 40, 5000).astype(np.uint64) << np.uint64(11) | chosen.integers(0, 3, 5000).astype(np.uint64)
+    for found, expected in zip(backoff_model._distinct(keys), np.unique(keys, return_inverse=True), strict=True):
+        assert (found == expected).all()
+
+
 def test_languages(spark):
     english, german = "the cat and the dog were in the house with them", "der hund und die katze waren in dem haus mit ihnen"
     rows = [(k, (english, german)[k % 2], ("en", "de")[k % 2], "http://x.example.de/a") for k in range(40)] + [(40, german, None, None), (41, None, "en", None)]
