@@ -14,15 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editscape.llm.common import stored
 
 #: Hash buckets of byte triples.
 BUCKETS = 1 << 14
-#: Labelled rows that the text model is fitted on, about; those with the smallest id hashes.
-TRAINING_ROWS = 20_000
+#: Labelled rows of each language that the text model is fitted on: up to twice as many, chosen by id hashes.
+TRAINING_ROWS = 5_000
+#: Labelled rows from which a language is part of the model.
+LEAST_ROWS = 5
 #: Neighbouring triples overlap and repeat each other; this share of their evidence counts.
 TEXT_WEIGHT = 0.2
 #: Probability that a declaration is right, and the weight of the level above in a prior.
@@ -60,34 +62,33 @@ def _triples(data: bytes) -> np.ndarray:
 def text_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each bucket in them, from rows (doc_id, text, language).
 
-    Fitted on about TRAINING_ROWS rows. Languages in fewer than 1% of them are left out.
+    Every language is fitted on a sample of its own, so rare ones are as well known
+    as frequent ones. Codes on fewer than LEAST_ROWS rows are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        rows: dict[str, int] = {}
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for text, language in zip(*(batch.column(k).to_pylist() for k in ("text", "language")), strict=True):
                 found = np.bincount(_triples(text.encode("utf-8", "replace")), minlength=BUCKETS)
                 totals[language] = totals.get(language, 0) + found
-                rows[language] = rows.get(language, 0) + 1
         for language, found in totals.items():
             used = np.flatnonzero(found)
             yield pa.record_batch(
-                [pa.array([language] * (len(used) + 1)), pa.array([-1, *used.tolist()], pa.int32()), pa.array([rows[language], *found[used].tolist()], pa.int64())],
+                [pa.array([language] * len(used), pa.int32()), pa.array(used, pa.int32()), pa.array(found[used], pa.int64())],
                 names=["language", "bucket", "n"],
             )
 
     usable = labelled.filter("text is not null and language is not null and language != ''")
-    step = max(1, usable.count() // TRAINING_ROWS)
-    sample = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text", "language")
-    counts = sample.mapInArrow(count, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    # Languages at 1% of the rows or more: a hundred at most, so the table is small.
-    kinds = counts.filter("bucket = -1").select("language", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("part")).filter("part >= 0.01")
-    found = counts.join(F.broadcast(kinds), "language").filter("bucket >= 0").select("language", "bucket", "n").toPandas()
-    languages = sorted(found["language"].unique())
+    sizes = dict(usable.groupBy("language").count().filter(F.col("count") >= LEAST_ROWS).collect())
+    languages = sorted(sizes)
     table = np.full((len(languages), BUCKETS), 0.5)
-    table[[languages.index(x) for x in found["language"]], found["bucket"]] += found["n"]
+    if languages:
+        kinds = usable.sparkSession.createDataFrame([(name, k, max(1, sizes[name] // TRAINING_ROWS)) for k, name in enumerate(languages)], "language string, kind int, step long")
+        sample = usable.join(F.broadcast(kinds), "language").filter(F.pmod(F.xxhash64("doc_id"), "step") == 0).select("text", F.col("kind").alias("language"))
+        counts = sample.mapInArrow(count, "language int, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+        found = counts.toPandas()  # at most BUCKETS rows for each language
+        table[found["language"], found["bucket"]] += found["n"]
     return languages, np.log(table / table.sum(axis=1, keepdims=True))
 
 

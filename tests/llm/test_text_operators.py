@@ -140,6 +140,14 @@ def test_languages(spark):
     assert (found[0].language, found[1].language, found[40].language, found[41].language, found[41].accepted) == ("en", "de", "de", None, False)
 
 
+def test_rare_languages_are_known(spark):
+    english, danish = "the cat and the dog were in the house with them", "katten og hunden var i huset sammen med dem og os"
+    rows = [(k, english, "en", "a") for k in range(2000)] + [(k, danish, "da", "a") for k in range(2000, 2008)]
+    found = language.identify(spark.createDataFrame(rows, "doc_id long, text string, declared string, address string"))
+    assert {(r.language, r.accepted) for r in found.filter("doc_id >= 2000").collect()} == {("da", True)}
+    assert {r.language for r in found.filter("doc_id < 2000").collect()} == {"en"}
+
+
 def test_personal_data_spans():
     text = "é a@b.org, 4111 1111 1111 1111 or 4111 1111 1111 1112, 10.0.0.256, 10.0.0.1, +1 (555) 555-1234"
     assert [(kind, text[start:end]) for kind, start, end, _ in personal_data.find_spans(text)] == [
