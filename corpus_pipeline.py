@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscape.llm import decontaminate, language, mixture, near_duplicates, queries
-from editscape.llm.common import read_table, stored
+from editscape.llm.common import read_table, row_key, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told."""
-    evidence = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("address"))
+    key = row_key("doc_id", "text", "lang", "source")
+    evidence = docs.select(key.alias("doc_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("address"))
     rejected = language.identify(evidence).filter("not accepted").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+    return docs.join(rejected, key == rejected["_rejected"], "left_anti")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editscape.llm.common import row_key
+
 #: 1 for words that are hashed, 0 for words that may differ.
 MASKS = ("1101100111", "1110011011", "1011110101")
 SPAN = len(MASKS[0])
@@ -54,8 +56,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows that share a doc_id are reported together. A large benchmark is joined
     in several parts of a fixed size, each with all documents.
     """
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).distinct()
-    rows = documents.select("doc_id", words_of(F.col("text")).alias("words"))
+    items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).distinct().withColumn("_item", F.xxhash64("item_words"))
+    rows = documents.select("doc_id", words_of(F.col("text")).alias("words"), F.xxhash64("text").alias("_text"))
     total = len(MASKS) * (items.agg(F.sum(F.size("item_words"))).first()[0] or 0)
     parts = total // BROADCAST_ROWS + 1
     windows = _hashed(rows, "words", "at")
@@ -68,8 +70,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     before = F.least(F.lit((COMPARED - SPAN) // 2), "at", "item_at")
     length = F.least(F.lit(COMPARED), F.size("words") - F.col("at") + before, F.size("item_words") - F.col("item_at") + before)
     stretches = [F.first(F.slice(text, F.col(start) - before + 1, length)).alias(text) for text, start in (("words", "at"), ("item_words", "item_at"))]
-    # Grouping first keeps the comparison out of the join, which then never copies whole texts.
-    placed = found.groupBy("doc_id", "item_id", "at", "item_at").agg(*stretches)
+    # Grouping first keeps the comparison out of the join, which then never copies whole texts. Ids may be shared by different texts.
+    placed = found.groupBy("doc_id", "_text", "item_id", "_item", "at", "item_at").agg(*stretches)
     same = F.size(F.filter(F.zip_with("words", "item_words", lambda a, b: a == b), lambda equal: equal))
     agreeing = placed.select("doc_id", "item_id", "at", same.alias("same"), F.size("words").alias("length")).filter(F.col("same") >= AGREEMENT * F.col("length"))
     return agreeing.groupBy("doc_id", "item_id").agg(
@@ -79,5 +81,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without benchmark passages, with all their columns."""
-    found = contaminated(documents, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    key = row_key("doc_id", "text")
+    found = contaminated(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_found")).distinct()
+    return documents.join(found, key == found["_found"], "left_anti")

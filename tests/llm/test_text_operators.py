@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from editscape.llm import (
     backoff_model,
     decontaminate,
@@ -88,6 +89,18 @@ def test_benchmark_passage_with_substitutions(spark):
     assert [(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()] == [(0, 1)]
 
 
+def test_stages_keep_clean_texts_that_share_an_id(spark):
+    english = "the cat and the dog were in the house with them"
+    passage = words(7, 30)
+    rows = [(k, f"{english} {k}", "en", "a") for k in range(20)] + [(None, "", "en", "a"), (None, english, "en", "a"), (3, None, "en", "a")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+    assert sorted(row.text for row in kept.collect()) == sorted([*[f"{english} {k}" for k in range(20)], english])
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    clean = [(None, words(8, 40)), (5, words(9, 40)), (5, None)]
+    docs = spark.createDataFrame([*clean, (None, passage), (5, passage)], "doc_id long, text string")
+    assert set(map(tuple, decontaminate.drop_contaminated(docs, benchmark).collect())) == set(clean)
+
+
 def test_tokens_round_trip(spark, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
