@@ -1,10 +1,10 @@
 """Join documents whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Signatures of MinHash values form an LSH forest: every tree sorts documents by its
-own values, and documents that share a prefix are candidates. Prefixes start long
-and are shortened until pairs at the threshold are found with the wanted recall.
+Signatures of MinHash values are cut into bands, and documents that agree in a whole
+band are candidates. Bands are as long as the wanted recall of pairs at the threshold
+allows.
 
-Candidates are not listed as pairs. Documents with a common prefix are linked to one
+Candidates are not listed as pairs. Documents with a common band are linked to one
 of them, and linked documents form clusters. Within a cluster every pair is then
 compared exactly, in blocks of bounded size, and only each document's number of links
 and a spanning set of them leave a task. A group of thousands of near copies thus
