@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscape.llm import backoff_model, decontaminate, language, mixture, near_duplicates, page_text, paragraph_sketch, personal_data, repeated_spans, token_store
+from editscape.llm import backoff_model, decontaminate, language, manifest, mixture, near_duplicates, page_text, paragraph_sketch, personal_data, repeated_spans, secret_scan, token_store, whitening
 from editscape.llm.common import read_table
 from editscape.session import new_run_id, scratch_path
 
@@ -17,9 +17,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.mix_sources(read_table(spark, folder, "documents")).drop("source")
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of personal data by kind for every document, with all spans and a digest of the four base kinds' spans."""
-    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+def _spans_by_kind(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Number of spans of each of ``kinds`` in every document, a digest of those spans, and all spans as text."""
 
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -27,8 +26,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
-    return found.select("doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of personal data by kind for every document, with all spans and a digest of the four base kinds' spans."""
+    return _spans_by_kind(personal_data.personal_data(read_table(spark, folder, "documents")), personal_data.BASE_KINDS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of secrets by kind for every document, with all spans and a digest of the three base kinds' spans."""
+    return _spans_by_kind(secret_scan.secrets(read_table(spark, folder, "documents")), secret_scan.BASE_KINDS)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +92,24 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     return page_text.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a manifest of the dataset, checked against rows of which a seventh are altered.
+
+    Altered are the rows whose id's checksum 7 divides: their ``n_chars`` is one too large.
+    """
+    leaf = manifest.row_digest("doc_id", "source", "lang", "n_chars", "text")
+    altered = manifest.row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", "lang", leaf.alias("leaf"), F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, altered).alias("altered")
+    )
+    folded = manifest.folded_root(F.coalesce("altered", "leaf"))
+    proof = F.sha2(F.array_join("siblings.digest", ""), 256)
+    proved = manifest.with_proofs(documents, "lang", "doc_id").select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), folded.alias("folded_root"))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 strongest whitened components."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
