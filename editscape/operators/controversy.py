@@ -19,7 +19,9 @@ document-order lags use the skew-safe two-level form of ``previous_in_group``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscape.operators.ordered import previous_in_group
@@ -49,16 +51,18 @@ def _identities_with_hash(history: DataFrame) -> DataFrame:
 def revert_events(history: DataFrame, block: int = 1024) -> DataFrame:
     """wiki, page, seq, revision, reverter, reverted, reverted_seq for each revert.
 
-    Each of the two document-order lags reads its input twice (rows and block
-    summaries), so both inputs are written to the shared checkpoint folder first.
+    Only texts that a page had at least twice can be restored, so the second
+    document-order lag runs over their revisions alone. Each lag reads its input
+    twice (rows and block summaries), so both inputs are written to the shared
+    checkpoint folder first.
     """
     ident = stored(_identities_with_hash(history), "identities")
-    keyed = previous_in_group(ident, ["wiki", "page"], "seq", ["sha1"], block=block)
-    keyed = stored(
-        keyed.where(F.col("prev_sha1").isNotNull()).select("wiki", "page", "seq", "revision", "editor", F.col("prev_sha1").alias("key")),
-        "replaced-texts",
+    text = ["wiki", "page", "key"]
+    repeated = ident.where("sha1 is not null").groupBy("wiki", "page", F.col("sha1").alias("key")).count().where("count > 1")
+    keyed = previous_in_group(ident, ["wiki", "page"], "seq", ["sha1"], block=block).select(
+        "wiki", "page", "seq", "revision", "editor", F.col("prev_sha1").alias("key")
     )
-    matched = previous_in_group(keyed, ["wiki", "page", "key"], "seq", ["editor"], block=block)
+    matched = previous_in_group(stored(keyed.join(repeated, text, "left_semi"), "replaced-texts"), text, "seq", ["editor"], block=block)
     return matched.where(F.col("prev_seq").isNotNull()).select(
         "wiki",
         "page",
@@ -112,36 +116,60 @@ def mutual_pairs_without_top(pairs: DataFrame) -> DataFrame:
     return _ranked_pairs(pairs).where(F.col("__rank") > 1).drop("__rank")
 
 
+def weighted_without_top(n: str = "n", w: str = "w") -> Column:
+    """Sum of n * w over a group's mutual pairs except the one with the largest n, then w.
+
+    One aggregate that combines map-side, so no page's pairs have to be sorted.
+    """
+    top = F.max(F.struct(n, w))
+    return F.sum(F.col(n) * F.col(w)) - top[n] * top[w]
+
+
 def page_scores(pairs: DataFrame) -> DataFrame:
     """wiki, page, controversy_score for pages with at least one mutual pair."""
-    weighted = (
-        _ranked_pairs(pairs)
-        .groupBy("wiki", "page")
-        .agg(F.sum(F.when(F.col("__rank") > 1, F.col("n") * F.col("w"))).alias("weighted"))
-    )
-    users = mutual_reverter_count(pairs)
-    return weighted.join(users, ["wiki", "page"]).select(
-        "wiki", "page", (F.col("num_users") * F.coalesce(F.col("weighted"), F.lit(0))).alias("controversy_score")
+    weighted = pairs.groupBy("wiki", "page").agg(weighted_without_top().alias("weighted"))
+    return weighted.join(mutual_reverter_count(pairs), ["wiki", "page"]).select(
+        "wiki", "page", (F.col("num_users") * F.col("weighted")).alias("controversy_score")
     )
 
 
-def controversy_tables(history: DataFrame, block: int = 1024) -> dict[str, DataFrame]:
-    """All intermediate controversy relations of one history, sharing their inputs."""
-    identities = editor_identity(history)
-    edits = editor_edit_counts(identities)
-    events = revert_events(history, block=block)
-    pair_counts = revert_pair_counts(events)
-    pairs = stored(mutual_revert_pairs(pair_counts, edits), "mutual-pairs")
-    return {
-        "editor_identity": identities,
-        "editor_edit_counts": edits,
-        "revert_events": events,
-        "revert_pair_counts": pair_counts,
-        "mutual_revert_pairs": pairs,
-        "mutual_reverter_count": mutual_reverter_count(pairs),
-        "mutual_pairs_without_top": mutual_pairs_without_top(pairs),
-        "page_scores": page_scores(pairs),
-    }
+class Controversy:
+    """The controversy relations of one history, each built when first asked for."""
+
+    def __init__(self, history: DataFrame, block: int = 1024):
+        self.history, self.block = history, block
+
+    @cached_property
+    def editor_identity(self) -> DataFrame:
+        return editor_identity(self.history)
+
+    @cached_property
+    def editor_edit_counts(self) -> DataFrame:
+        return editor_edit_counts(self.editor_identity)
+
+    @cached_property
+    def revert_events(self) -> DataFrame:
+        return revert_events(self.history, block=self.block)
+
+    @cached_property
+    def revert_pair_counts(self) -> DataFrame:
+        return revert_pair_counts(self.revert_events)
+
+    @cached_property
+    def mutual_revert_pairs(self) -> DataFrame:
+        return stored(mutual_revert_pairs(self.revert_pair_counts, self.editor_edit_counts), "mutual-pairs")
+
+    @cached_property
+    def mutual_reverter_count(self) -> DataFrame:
+        return mutual_reverter_count(self.mutual_revert_pairs)
+
+    @cached_property
+    def mutual_pairs_without_top(self) -> DataFrame:
+        return mutual_pairs_without_top(self.mutual_revert_pairs)
+
+    @cached_property
+    def page_scores(self) -> DataFrame:
+        return page_scores(self.mutual_revert_pairs)
 
 
 def page_controversy(pages: DataFrame, history: DataFrame, block: int = 1024) -> DataFrame:
@@ -149,7 +177,7 @@ def page_controversy(pages: DataFrame, history: DataFrame, block: int = 1024) ->
 
     Pages without revisions or without mutual reverts score 0.
     """
-    scores = controversy_tables(history, block=block)["page_scores"]
+    scores = Controversy(history, block).page_scores
     all_pages = distinct_pages(pages).select("wiki", "ns", F.col("page_id").alias("page"))
     return all_pages.join(scores, ["wiki", "page"], "left").select(
         "wiki", "ns", "page", F.coalesce("controversy_score", F.lit(0)).cast("bigint").alias("controversy_score")

@@ -17,7 +17,7 @@ one lag as the input of another should persist that input once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,3 +53,22 @@ def previous_in_group(
     for c in cols:
         d = d.withColumn(prefix + c, F.when(first_in_block, F.col(f"{carry}.{c}")).otherwise(F.col(f"__in_{c}")))
     return d.drop(blk, carry, *[f"__in_{c}" for c in cols])
+
+
+def largest_before(df: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, str], block: int = 1024) -> DataFrame:
+    """Add, for each name in ``values``, the largest non-null value of its column among the rows before, by ``order``.
+
+    Groups are split like those of ``previous_in_group``: maxima inside blocks are
+    spread over tasks, and maxima of whole blocks are carried forward by a window over
+    one row per block. The input is read twice.
+    """
+    keys = list(keys)
+    d = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block)))
+    blocks = d.groupBy(*keys, "__blk").agg(*[F.max(value).alias(f"__{name}") for name, value in values.items()])
+    earlier = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(*keys, "__blk", *[F.max(f"__{name}").over(earlier).alias(f"__{name}") for name in values])
+    inside = Window.partitionBy(*keys, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.repartition(*keys, "__blk").withColumns({f"__in_{name}": F.max(value).over(inside) for name, value in values.items()})
+    d = d.join(carried, [*keys, "__blk"], "left")
+    found = [F.greatest(f"__in_{name}", f"__{name}").alias(name) for name in values]
+    return d.select(*df.columns, *found)

@@ -439,3 +439,34 @@ def article_edit_intervals(article_history: DataFrame, block: int = 1024) -> Dat
         F.max(gap).alias("max_gap_seconds"),
         F.expr("percentile_disc(0.5) within group (order by t - prev_t)").cast("bigint").alias("median_gap_seconds"),
     )
+
+
+def country_edit_balance(anon_edits: DataFrame, article_country: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country: articles, anonymous edits received from inside, abroad and unknown places, and edits given abroad.
+
+    ``given_abroad`` counts the edits that a country's own editors make to
+    articles placed in some country but not in this one. That is all their edits to placed
+    articles less those to its own, so each edit counts once however many countries overlap,
+    and no edit meets every country. A country without a code gives and receives nothing local.
+    """
+    placed = anon_edits.join(article_country, ["wiki", "page"]).groupBy("gid", "iso2").agg(F.sum("num_revisions").alias("edits"))
+    given = anon_edits.join(article_country.select("wiki", "page").distinct(), ["wiki", "page"], "left_semi")
+    by_code = given.where("iso2 is not null").groupBy(F.col("iso2").alias("code")).agg(F.sum("num_revisions").alias("given"))
+    articles = article_country.groupBy("gid").agg(F.count(_one()).alias("articles"))
+    known = countries.select("gid", "name", "iso_a2", F.when(F.col("iso_a2") != "-99", F.col("iso_a2")).alias("code"))
+    local = F.coalesce(F.col("iso2") == F.col("code"), F.lit(False))
+    received = (
+        placed.join(known.select("gid", "code"), "gid")
+        .groupBy("gid")
+        .agg(
+            F.sum(F.when(local, F.col("edits"))).alias("received_local"),
+            F.sum(F.when(F.col("iso2").isNotNull() & ~local, F.col("edits"))).alias("received_abroad"),
+            F.sum(F.when(F.col("iso2").isNull(), F.col("edits"))).alias("received_unknown"),
+        )
+    )
+    counts = ["articles", "received_local", "received_abroad", "received_unknown", "given"]
+    joined = known.join(articles, "gid", "left").join(received, "gid", "left").join(by_code, "code", "left").fillna(0, counts)
+    given_abroad = F.col("given") - F.col("received_local")
+    return joined.select(
+        "gid", "name", "iso_a2", *counts[:4], given_abroad.alias("given_abroad"), (given_abroad - F.col("received_abroad")).alias("balance")
+    )

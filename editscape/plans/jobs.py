@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 from editscape.operators import approx, quality, rollups
 from editscape.operators import controversy as contro
+from editscape.operators.concentration import wiki_edit_concentration as edit_concentration
 from editscape.operators.geoip import geoip_country as resolve_ips
 from editscape.operators.geotags import sparse_geotag_pages as sparse_pages
+from editscape.operators.linked_conflicts import linked_conflicts as link_conflicts
+from editscape.operators.near_places import near_places
 from editscape.operators.revisions import revision_times
+from editscape.operators.undone_edits import country_undone_edits as undone_by_country
+from editscape.operators.yearly_controversy import yearly_controversy_scores as yearly_scores
 from editscape.plans.relations import WikiData
+from editscape.session import stored
 from editscape.sources import catalog, geotag_dump
 
 
@@ -96,14 +102,6 @@ def wiki_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 # geotags and places -------------------------------------------------------------------
-def load_geotags(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).geo_tags
-
-
-def geotag_tuple_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return geotag_dump.geotag_tuple_quarantine(_data(spark, root).inputs.geotag_dump)
-
-
 def strip_invalid_utf8(spark: SparkSession, root: str) -> DataFrame:
     return geotag_dump.dump_text(_data(spark, root).inputs.geotag_dump)
 
@@ -120,10 +118,6 @@ def article_geotag_primary(spark: SparkSession, root: str) -> DataFrame:
     return _data(spark, root).article_geotag_primary
 
 
-def load_boundary_layers(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).layers
-
-
 def article_country(spark: SparkSession, root: str) -> DataFrame:
     return _data(spark, root).article_country
 
@@ -220,31 +214,31 @@ def article_edit_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 # controversy ----------------------------------------------------------------------------
 def editor_identity(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).controversy["editor_identity"]
+    return _data(spark, root).controversy.editor_identity
 
 
 def editor_edit_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).controversy["editor_edit_counts"]
+    return _data(spark, root).controversy.editor_edit_counts
 
 
 def revert_events(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).controversy["revert_events"]
+    return _data(spark, root).controversy.revert_events
 
 
 def revert_pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).controversy["revert_pair_counts"]
+    return _data(spark, root).controversy.revert_pair_counts
 
 
 def mutual_revert_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).controversy["mutual_revert_pairs"]
+    return _data(spark, root).controversy.mutual_revert_pairs
 
 
 def mutual_reverter_count(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).controversy["mutual_reverter_count"]
+    return _data(spark, root).controversy.mutual_reverter_count
 
 
 def mutual_pairs_without_top(spark: SparkSession, root: str) -> DataFrame:
-    return _data(spark, root).controversy["mutual_pairs_without_top"]
+    return _data(spark, root).controversy.mutual_pairs_without_top
 
 
 
@@ -256,7 +250,8 @@ def editor_tenure(spark: SparkSession, root: str) -> DataFrame:
 def editor_revert_involvement(spark: SparkSession, root: str) -> DataFrame:
     """Reverts made and received and mutual-revert partners of each editor per edition."""
     c = _data(spark, root).controversy
-    return contro.editor_revert_involvement(c["revert_pair_counts"], c["mutual_revert_pairs"])
+    return contro.editor_revert_involvement(c.revert_pair_counts, c.mutual_revert_pairs)
+
 
 def page_controversy(spark: SparkSession, root: str) -> DataFrame:
     return _data(spark, root).page_controversy
@@ -282,7 +277,42 @@ def approx_wiki_page_counts(spark: SparkSession, root: str) -> DataFrame:
 def wiki_revert_rates(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     c = d.controversy
-    return rollups.wiki_revert_rates(d.history, c["revert_events"], c["mutual_revert_pairs"])
+    return rollups.wiki_revert_rates(d.history, c.revert_events, c.mutual_revert_pairs)
+
+
+def yearly_controversy_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Controversy score of every contested article at the end of each year, with its change."""
+    return yearly_scores(_data(spark, root).history)
+
+
+def linked_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of contested articles that share fighters, directly or through others."""
+    d = _data(spark, root)
+    articles = d.history.where("ns = 0")
+    return link_conflicts(contro.Controversy(articles, d.controversy_block).mutual_revert_pairs)
+
+
+# comparisons between places and editions ------------------------------------------------
+def country_undone_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Anonymous edits by article country and editor country, and how many were undone later."""
+    d = _data(spark, root)
+    return undone_by_country(d.article_anon_revisions, d.history, stored(d.article_country, "article-country"))
+
+
+def country_edit_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Anonymous edits that countries' articles receive, against those their editors make abroad."""
+    d = _data(spark, root)
+    return rollups.country_edit_balance(stored(d.article_anon_edits, "anon-edits"), stored(d.article_country, "article-country"), d.layer("countries"))
+
+
+def cross_edition_places(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest article of another edition for every geotagged article."""
+    return near_places(stored(_data(spark, root).article_geotag_primary, "chosen-geotags"))
+
+
+def wiki_edit_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How unevenly each edition's article edits are spread over its registered editors; no IP lookup is needed."""
+    return edit_concentration(rollups.article_reg_edits(_data(spark, root).history.where("ns = 0")))
 
 
 # catalog and data quality --------------------------------------------------------------

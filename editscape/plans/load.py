@@ -1,9 +1,11 @@
 """Loading editions into the store and building the cross-edition tables.
 
-An edition load stores eight relations: revisions with editor countries (via
+The polygon layers are stored first, once, as four tables. An edition load
+stores eight relations: revisions with editor countries (via
 the gzip CSV export and its positional reader), page statistics, geotags,
 article geotags, chosen tags, country and province placement, and page
-controversy scores.  All editions of a run are computed together: each
+controversy scores; geotag tuples that could not be read are stored beside them.
+All editions of a run are computed together: each
 relation is one Spark job over every selected edition, written partitioned
 by edition, so the work spreads over the cluster instead of running edition
 after edition.  Validation runs first, over all editions at once; the load
@@ -13,6 +15,7 @@ first failing one.
 
 from __future__ import annotations
 
+import itertools
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +26,12 @@ from editscape.operators import controversy as contro
 from editscape.operators import geotags, rollups, spatial
 from editscape.operators.revisions import article_revisions, page_stats
 from editscape.plans.relations import WikiData
-from editscape.plans.store import EDITION_RELATIONS, EditionStore
+from editscape.plans.store import EDITION_RELATIONS, QUARANTINE, EditionStore
 from editscape.session import new_run_id, scratch_path
 from editscape.sources import csv_io
+from editscape.sources.boundaries import LAYERS
 from editscape.sources.catalog import wiki_catalog_scan
+from editscape.sources.geotag_dump import geotag_tuple_quarantine
 
 #: Global tables built after all editions are stored, in build order.
 GLOBAL_TABLES = ["article_reg_edits", "article_anon_edits", "country_anon_edits", "page_years", "wiki_stats"]
@@ -44,28 +49,32 @@ def store_for(spark: SparkSession, name: str = "store") -> EditionStore:
 # validation -------------------------------------------------------------------------------
 def failing_revisions(d: WikiData) -> DataFrame:
     """wiki, reason for editions whose revision rows would break a key or not-null rule."""
-    revs = d.revisions
+    needed = F.col("ns").isNull() | F.col("page").isNull() | F.col("revision").isNull() | F.col("timestamp").isNull()
     return (
-        revs.groupBy("wiki", "page", "revision")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("ns").isNull() | F.col("page").isNull() | F.col("revision").isNull() | F.col("timestamp").isNull()).alias("nulls"),
-        )
+        d.history.groupBy("wiki", "page", "revision")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(needed).alias("nulls"))
         .where((F.col("n") > 1) | (F.col("nulls") > 0))
         .select("wiki", F.lit("stored_revisions").alias("reason"))
         .distinct()
     )
 
 
+def conflicting_geotags(d: WikiData) -> DataFrame:
+    """wiki, gt_id of geotags that a dump gives more than once with different values."""
+    return d.geo_tags.groupBy("wiki", "gt_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+
+
 def failing_editions(d: WikiData) -> DataFrame:
     """wiki, reason for editions whose stored rows would break a key or not-null rule."""
-    tag_bad = (
-        d.geo_tags.groupBy("wiki", "gt_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where((F.col("n") > 1) | F.col("gt_id").isNull())
-        .select("wiki", F.lit("stored_geo_tags").alias("reason"))
-    )
-    return failing_revisions(d).unionByName(tag_bad).distinct()
+    tags = conflicting_geotags(d).select("wiki", F.lit("stored_geo_tags").alias("reason"))
+    return failing_revisions(d).unionByName(tags).distinct()
+
+
+def store_layers(d: WikiData, store: EditionStore) -> None:
+    """Store the polygon layers as four tables, unless the store has them."""
+    for name in LAYERS:
+        if not store.has_global(name):
+            store.replace_global(name, d.layer(name))
 
 
 # one batch of editions -------------------------------------------------------------------
@@ -82,14 +91,16 @@ def _load_batch(d: WikiData, store: EditionStore, wikis: list[str]) -> DataFrame
     revisions = store.read("stored_revisions").where(selected)
     results.append(store.replace("page_stats", page_stats(revisions), wikis, run))
     results.append(store.replace("stored_geo_tags", d.geo_tags.where(selected), wikis, run))
+    store.replace(QUARANTINE, geotag_tuple_quarantine(d.inputs.geotag_dump.where(selected)), wikis, run)
 
     tags = geotags.article_geotags(store.read("stored_geo_tags").where(selected), article_revisions(revisions))
     results.append(store.replace("article_geotags", tags, wikis, run))
     chosen = geotags.article_geotag_primary(store.read("article_geotags").where(selected))
     results.append(store.replace("article_geotag_primary", chosen, wikis, run))
     primary = store.read("article_geotag_primary").where(selected)
+    store_layers(d, store)
     for relation, layer_name in (("article_country", "countries"), ("article_province", "provinces")):
-        placed = spatial.points_in_polygons(primary, d.layer(layer_name), ["wiki", "page"])
+        placed = spatial.points_in_polygons(primary, store.read_global(layer_name), ["wiki", "page"])
         results.append(store.replace(relation, placed, wikis, run))
 
     scores_path = f"{store.root}/_exports/controversy/run={run}"
@@ -104,25 +115,23 @@ def _load_batch(d: WikiData, store: EditionStore, wikis: list[str]) -> DataFrame
     return out.select("wiki", "relation", "rows")
 
 
-def load_editions(spark: SparkSession, root: str, store: EditionStore, wikis: list[str]) -> DataFrame:
+def load_editions(d: WikiData, store: EditionStore, wikis: list[str]) -> DataFrame:
     """Validate and load the given editions; raises ``EditionLoadError`` if any fails validation."""
-    d = WikiData(spark, root)
     bad = failing_editions(d).where(F.col("wiki").isin(wikis)).collect()
     if bad:
         raise EditionLoadError(f"editions break stored-table constraints: {sorted({(r.wiki, r.reason) for r in bad})}")
     return _load_batch(d, store, wikis)
 
 
-def catalog_editions(spark: SparkSession, root: str) -> list[str]:
+def catalog_editions(d: WikiData) -> list[str]:
     """Edition names of the catalog that have dumps, in rank order (one name per edition)."""
-    d = WikiData(spark, root)
     ranked = wiki_catalog_scan(d.inputs.wiki_catalog, d.inputs.dump_pages)
     return [r.wiki for r in ranked.orderBy("rank").select("wiki").collect()]
 
 
-def default_edition(spark: SparkSession, root: str) -> str:
+def default_edition(d: WikiData) -> str:
     """The top-ranked catalogued edition with dumps."""
-    return catalog_editions(spark, root)[0]
+    return catalog_editions(d)[0]
 
 
 # global tables ---------------------------------------------------------------------------
@@ -151,30 +160,29 @@ def build_global_tables_in(store: EditionStore) -> DataFrame:
     return out
 
 
-def load_all_editions_into(spark: SparkSession, root: str, store: EditionStore, skip_completed: bool = False) -> DataFrame:
+def load_ranked(d: WikiData, store: EditionStore, ranked: list[str], skip_completed: bool = False) -> tuple[list[str], str | None]:
+    """Load editions in the order given up to the first failing one; returns those loaded and why the next failed."""
+    failing = {r.wiki: r.reason for r in failing_editions(d).collect()}
+    loadable = list(itertools.takewhile(lambda wiki: wiki not in failing, ranked))
+    done = set(store.completed_editions()) if skip_completed else set()
+    todo = [wiki for wiki in loadable if wiki not in done]
+    if todo:
+        _load_batch(d, store, todo)
+    stopped = ranked[len(loadable)] if len(loadable) < len(ranked) else None
+    return loadable, stopped and f"{stopped}: its {failing[stopped]} break a key or not-null rule"
+
+
+def load_all_editions_into(d: WikiData, store: EditionStore, skip_completed: bool = False) -> DataFrame:
     """Load catalogued editions in rank order up to the first failing one, then the global tables.
 
     Returns (wiki, relation, rows): the per-edition rows of every loaded
     edition and, when all editions loaded, one row per global table with wiki NULL.
     """
-    d = WikiData(spark, root)
-    ranked = catalog_editions(spark, root)
-    failing = {r.wiki: r.reason for r in failing_editions(d).collect()}
-    loadable = []
-    for wiki in ranked:
-        if wiki in failing:
-            warnings.warn(f"the load stopped before {wiki}: its {failing[wiki]} break a key or not-null rule", stacklevel=2)
-            break
-        loadable.append(wiki)
-    todo = loadable
-    if skip_completed:
-        done = set(store.completed_editions())
-        todo = [w for w in loadable if w not in done]
-    if todo:
-        _load_batch(d, store, todo)
-    current = store.current().where(F.col("relation").isin(EDITION_RELATIONS) & F.col("wiki").isin(loadable))
+    loaded, failure = load_ranked(d, store, catalog_editions(d), skip_completed)
+    current = store.current().where(F.col("relation").isin(EDITION_RELATIONS) & F.col("wiki").isin(loaded))
     edition_rows = current.select("wiki", "relation", "rows")
-    if len(loadable) < len(ranked):
+    if failure:
+        warnings.warn(f"the load stopped before {failure}", stacklevel=2)
         return edition_rows
     globals_ = build_global_tables_in(store).select(F.lit(None).cast("string").alias("wiki"), "relation", "rows")
     return edition_rows.unionByName(globals_)

@@ -28,12 +28,11 @@ from editscape.sources.tables import Inputs
 
 
 class WikiData:
-    """Derived relations of the dataset folder ``root``."""
+    """Derived relations of the dataset folder ``root``, or of ``inputs`` that hold the same tables."""
 
-    def __init__(self, spark: SparkSession, root: str, controversy_block: int = 1024):
+    def __init__(self, spark: SparkSession, root: str | None = None, controversy_block: int = 1024, inputs=None):
         self.spark = spark
-        self.root = root
-        self.inputs = Inputs(spark, root)
+        self.inputs = inputs or Inputs(spark, root)
         self.controversy_block = controversy_block
 
     # revisions -----------------------------------------------------------
@@ -104,8 +103,9 @@ class WikiData:
 
     # controversy -------------------------------------------------------------
     @cached_property
-    def controversy(self) -> dict[str, DataFrame]:
-        return controversy.controversy_tables(self.history, block=self.controversy_block)
+    def controversy(self) -> controversy.Controversy:
+        """Revert relations, each built when first asked for."""
+        return controversy.Controversy(self.history, self.controversy_block)
 
     @cached_property
     def page_controversy(self) -> DataFrame:

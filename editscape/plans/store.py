@@ -7,17 +7,22 @@ rows and their count.  Readers take the latest committed run of every
 edition.  So replacing an edition's rows never deletes or rewrites earlier
 files, an empty new result supersedes old rows (the commit says 0 rows), a
 write interrupted before its commit leaves nothing visible, and reloading is
-idempotent.  Global tables use the same mechanism with ``wiki`` NULL.
+idempotent.  An update may also add rows to an edition: readers then take the
+last replacement and every addition after it.  Several relations written
+first and committed together become visible at once.  Each commit carries the
+relation's schema, so a reopened store can read relations without rows.
+Global tables use the same mechanism with ``wiki`` NULL.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from editscape.session import new_run_id
 
@@ -29,6 +34,8 @@ COMMIT_SCHEMA = StructType(
         StructField("rows", LongType(), False),
         StructField("committed_ms", LongType(), False),
         StructField("kind", StringType(), False),
+        StructField("adds", BooleanType(), True),
+        StructField("schema", StringType(), True),
     ]
 )
 
@@ -43,6 +50,8 @@ EDITION_RELATIONS = [
     "article_province",
     "page_controversy",
 ]
+#: Stored beside them: dump tuples that could not be read as geotags.
+QUARANTINE = "geotag_quarantine"
 #: Commit kind marking an edition whose eight relations are all stored.
 EDITION_DONE = "edition_done"
 
@@ -69,7 +78,6 @@ class EditionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._schemas: dict[str, StructType] = {}
 
     # commits -------------------------------------------------------------------------------
     @property
@@ -84,39 +92,59 @@ class EditionStore:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
-    def _append_commits(self, rows: DataFrame) -> None:
+    def commit(self, *written: DataFrame) -> None:
+        """Make rows written by ``write`` visible, all of them at once."""
+        rows = written[0]
+        for more in written[1:]:
+            rows = rows.unionByName(more)
         rows.select(*COMMIT_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.commits_path)
 
+    def live(self, kind: str = "relation") -> DataFrame:
+        """Commits whose rows count now: per (relation, wiki) the last replacement and the additions after it."""
+        every = Window.partitionBy("relation", "wiki")
+        replaced = F.max(F.when(~F.coalesce("adds", F.lit(False)), F.struct("committed_ms", "run"))).over(every)
+        commits = self.commits().where(F.col("kind") == kind)
+        return commits.withColumn("__last", replaced).where(
+            F.col("__last").isNull() | (F.struct("committed_ms", "run") >= F.col("__last"))
+        ).drop("__last")
+
     def current(self, kind: str = "relation") -> DataFrame:
-        """Latest commit per (relation, wiki) of the given kind."""
-        c = self.commits().where(F.col("kind") == kind)
-        w = Window.partitionBy("relation", "wiki").orderBy(F.desc("committed_ms"), F.desc("run"))
-        return c.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
+        """relation, wiki, run, rows for each (relation, wiki) of the given kind; ``run`` is that of the last replacement."""
+        return self.live(kind).groupBy("relation", "wiki").agg(
+            F.min_by("run", F.struct("committed_ms", "run")).alias("run"), F.sum("rows").alias("rows")
+        )
 
     # writes ---------------------------------------------------------------------------------
-    def replace(self, relation: str, rows: DataFrame, wikis: Iterable[str], run: str | None = None) -> DataFrame:
-        """Replace the rows of ``relation`` for each edition in ``wikis`` by ``rows``.
+    def write(self, relation: str, rows: DataFrame, wikis: Iterable[str], run: str | None = None, adds: bool = False) -> DataFrame:
+        """Write ``rows`` of the editions ``wikis`` without showing them yet; returns what ``commit`` needs.
 
-        ``rows`` must carry ``wiki``; rows of editions outside ``wikis`` are not
-        written.  Returns (relation, wiki, rows) for every edition in ``wikis``,
-        zero for editions without rows.
+        ``rows`` must carry ``wiki``; rows of other editions are not written. With
+        ``adds`` they come on top of an edition's stored rows, else they replace them.
         """
         wikis = list(dict.fromkeys(wikis))
-        self._schemas[relation] = rows.select("wiki", *[c for c in rows.columns if c != "wiki"]).schema
+        schema = rows.select("wiki", *[c for c in rows.columns if c != "wiki"]).schema
         run = run or new_run_id()
         path = f"{self.root}/{relation}/run={run}"
         keep = rows.where(F.col("wiki").isin(wikis)) if wikis else rows.where(F.lit(False))
         _by_edition_ranges(keep).write.partitionBy("wiki").parquet(path)
         written = self.spark.read.schema(keep.schema).parquet(path).groupBy("wiki").agg(F.count(F.lit(1)).alias("rows"))
         listed = self.spark.createDataFrame([(w,) for w in wikis], "wiki string")
-        counts = listed.join(written, "wiki", "left").select(
+        return listed.join(written, "wiki", "left").select(
             F.lit(relation).alias("relation"), "wiki", F.lit(run).alias("run"),
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
             F.lit(int(time.time() * 1000)).cast("bigint").alias("committed_ms"),
-            F.lit("relation").alias("kind"),
+            F.lit("relation").alias("kind"), F.lit(adds).alias("adds"), F.lit(schema.json()).alias("schema"),
         )
-        self._append_commits(counts)
-        return counts.select("relation", "wiki", "rows")
+
+    def replace(self, relation: str, rows: DataFrame, wikis: Iterable[str], run: str | None = None) -> DataFrame:
+        """Replace the rows of ``relation`` for each edition in ``wikis`` by ``rows``.
+
+        Returns (relation, wiki, rows) for every edition in ``wikis``, zero for
+        editions without rows.
+        """
+        written = self.write(relation, rows, wikis, run)
+        self.commit(written)
+        return written.select("relation", "wiki", "rows")
 
     def replace_global(self, relation: str, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Store a cross-edition table in full; returns (relation, rows)."""
@@ -124,17 +152,15 @@ class EditionStore:
         path = f"{self.root}/_global/{relation}/run={run}"
         rows.write.parquet(path)
         n = self.spark.read.schema(rows.schema).parquet(path).count()
-        commit = self.spark.createDataFrame(
-            [(relation, None, run, n, int(time.time() * 1000), "global")], COMMIT_SCHEMA
-        )
-        self._append_commits(commit)
+        commit = (relation, None, run, n, int(time.time() * 1000), "global", False, rows.schema.json())
+        self.commit(self.spark.createDataFrame([commit], COMMIT_SCHEMA))
         return self.spark.createDataFrame([(relation, n)], "relation string, rows bigint")
 
     def mark_done(self, wikis: Iterable[str], run: str) -> None:
         now = int(time.time() * 1000)
-        rows = [(EDITION_DONE, w, run, 0, now, EDITION_DONE) for w in wikis]
+        rows = [(EDITION_DONE, w, run, 0, now, EDITION_DONE, False, None) for w in wikis]
         if rows:
-            self._append_commits(self.spark.createDataFrame(rows, COMMIT_SCHEMA))
+            self.commit(self.spark.createDataFrame(rows, COMMIT_SCHEMA))
 
     def completed_editions(self) -> list[str]:
         """Editions whose current relations all stem from one finished load (a short list: one name per edition)."""
@@ -145,22 +171,20 @@ class EditionStore:
 
     # reads -----------------------------------------------------------------------------------
     def _paths(self, relation: str) -> list[str]:
-        live = self.current().where((F.col("relation") == relation) & (F.col("rows") > 0))
+        live = self.live().where((F.col("relation") == relation) & (F.col("rows") > 0))
         return [f"{self.root}/{relation}/run={r.run}/wiki={r.wiki}" for r in live.select("run", "wiki").collect()]
 
-    def read(self, relation: str, schema: StructType | None = None) -> DataFrame:
-        """Current rows of a per-edition relation, ``wiki`` first.
-
-        A relation without any row needs ``schema`` unless this store wrote it.
-        """
-        paths = self._paths(relation)
-        schema = schema or self._schemas.get(relation)
+    def read(self, relation: str) -> DataFrame:
+        """Current rows of a per-edition relation, ``wiki`` first."""
+        last = self.commits().where((F.col("relation") == relation) & F.col("schema").isNotNull())
+        found = last.agg(F.max_by("schema", "committed_ms").alias("schema")).first().schema
+        if found is None:
+            raise ValueError(f"relation {relation} is not stored")
+        schema, paths = StructType.fromJson(json.loads(found)), self._paths(relation)
         if not paths:
-            if schema is None:
-                raise ValueError(f"relation {relation} has no stored rows and no schema was given")
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.option("basePath", f"{self.root}/{relation}").parquet(*paths).drop("run")
-        return df.select("wiki", *[c for c in df.columns if c != "wiki"])
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
     def read_global(self, relation: str) -> DataFrame:
         live = self.current("global").where(F.col("relation") == relation).select("run").collect()
@@ -168,6 +192,9 @@ class EditionStore:
             raise ValueError(f"global table {relation} is not stored")
         return self.spark.read.parquet(f"{self.root}/_global/{relation}/run={live[0].run}")
 
+    def has_global(self, relation: str) -> bool:
+        return not self.current("global").where(F.col("relation") == relation).isEmpty()
+
     def file_inventory(self, relations: Iterable[str] = EDITION_RELATIONS) -> DataFrame:
         """relation, wiki, file_path, file_size, rows for the current files of each relation."""
         parts = []

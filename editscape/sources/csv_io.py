@@ -2,8 +2,9 @@
 
 The files carry the established headers (``ns,pageid,revisionid,contributorid,
 iso2,timestamp`` and ``ns,pageid,controversy``); readers map columns by
-position, not by header name, and fail on a malformed line.  Exports are
-partitioned by edition (``wiki=<name>`` folders), one or more files each.
+position, not by header name, and fail on a malformed line.  Text is quoted,
+numbers are plain and null is an empty field.  Exports are partitioned by edition
+(``wiki=<name>`` folders), one or more files each.
 """
 
 from __future__ import annotations
@@ -22,15 +23,20 @@ _SCORES_CSV_SCHEMA = "ns int, pageid bigint, controversy bigint"
 
 def _write(df: DataFrame, path: str) -> None:
     (
-        df.write.partitionBy("wiki")
+        df.repartitionByRange("wiki", "pageid")
+        .write.partitionBy("wiki")
         .option("header", True)
         .option("compression", "gzip")
-        .option("quoteAll", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+        .option("quote", "")
         .csv(path)
     )
 
 
+def _quoted(text: F.Column) -> F.Column:
+    """Text between quotes; null stays null, which the writer leaves empty."""
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def write_revisions_csv(revisions: DataFrame, path: str) -> None:
     """Export stored revision rows (wiki, ns, page, revision, contributor, iso2, timestamp)."""
     _write(
@@ -40,8 +46,8 @@ def write_revisions_csv(revisions: DataFrame, path: str) -> None:
             F.col("page").alias("pageid"),
             F.col("revision").alias("revisionid"),
             F.col("contributor").alias("contributorid"),
-            "iso2",
-            "timestamp",
+            _quoted(F.col("iso2")).alias("iso2"),
+            _quoted(F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss'Z'")).alias("timestamp"),
         ),
         path,
     )

@@ -32,7 +32,8 @@ PAGE_SCHEMA = StructType(
     ]
 )
 
-_WIKI_FROM_PATH = r"(?:wiki=([^/]+)/[^/]*$)|(?:/([^/=]+?)-[0-9]{8}-[^/]*$)"
+#: Edition name in a file's path.
+WIKI_FROM_PATH = r"(?:wiki=([^/]+)/[^/]*$)|(?:/([^/=]+?)-[0-9]{8}-[^/]*$)"
 
 
 def read_history_xml(spark: SparkSession, path: str) -> DataFrame:
@@ -47,8 +48,8 @@ def read_history_xml(spark: SparkSession, path: str) -> DataFrame:
     )
     file_path = F.col("_metadata.file_path")
     wiki = F.coalesce(
-        F.nullif(F.regexp_extract(file_path, _WIKI_FROM_PATH, 1), F.lit("")),
-        F.nullif(F.regexp_extract(file_path, _WIKI_FROM_PATH, 2), F.lit("")),
+        F.nullif(F.regexp_extract(file_path, WIKI_FROM_PATH, 1), F.lit("")),
+        F.nullif(F.regexp_extract(file_path, WIKI_FROM_PATH, 2), F.lit("")),
     )
     revisions = F.transform(
         F.coalesce(F.col("revision"), F.array().cast(ArrayType(REVISION_SCHEMA))),

@@ -8,7 +8,7 @@ import itertools
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from editscape.operators.controversy import controversy_tables
+from editscape.operators.controversy import Controversy
 
 
 def score_by_definition(revs):
@@ -71,7 +71,7 @@ def _parse(spec):
 def test_hand_cases(spark):
     cases = list(HAND_CASES.values())
     pages = [_parse(spec) for spec, _ in cases]
-    scores = {r.page: r.controversy_score for r in controversy_tables(_history(spark, pages), block=2)["page_scores"].collect()}
+    scores = {r.page: r.controversy_score for r in Controversy(_history(spark, pages), block=2).page_scores.collect()}
     for page, (_, expected) in enumerate(cases):
         assert scores.get(page, 0) == expected
 
@@ -84,10 +84,10 @@ page = st.lists(st.tuples(editor, digest), min_size=0, max_size=25)
 @settings(max_examples=15, deadline=None)
 @given(st.lists(page, min_size=1, max_size=6), st.sampled_from([1, 2, 4, 1024]))
 def test_windows_match_sequential_model(spark, pages, block):
-    tables = controversy_tables(_history(spark, pages), block=block)
-    scores = {r.page: r.controversy_score for r in tables["page_scores"].collect()}
+    tables = Controversy(_history(spark, pages), block=block)
+    scores = {r.page: r.controversy_score for r in tables.page_scores.collect()}
     events = collections.defaultdict(list)
-    for r in tables["revert_events"].orderBy("page", "seq").collect():
+    for r in tables.revert_events.orderBy("page", "seq").collect():
         events[r.page].append((r.reverter, r.reverted))
     for p, revs in enumerate(pages):
         want_score, want_events = score_by_definition(revs)
