@@ -149,9 +149,9 @@ def apply_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     Keeps the columns of ``documents``. Rows without words are kept once.
     """
-    counts = mix.groupBy(F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source")).agg(
-        F.when(F.sum("size") > 0, F.round(F.sum("taken") / F.sum("size"))).otherwise(1).cast("int").alias("_copies")
+    counts = mix.groupBy("doc_id", "source").agg(
+        F.when(F.sum("size") > 0, F.round(F.sum("taken") / F.sum("size"))).otherwise(1).cast("int").alias("copies")
     )
-    same = documents["doc_id"].eqNullSafe(F.col("_doc_id")) & documents["source"].eqNullSafe(F.col("_source"))
-    repeated = documents.join(counts, same).filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[F.col(f"`{name}`") for name in documents.columns])
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    return rows.join(counts, same).filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

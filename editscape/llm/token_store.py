@@ -38,8 +38,8 @@ DICTIONARY_BYTES = 64 * 1024
 #: Documents that the dictionary is trained on, about.
 DICTIONARY_SAMPLE = 1000
 SHARD_BYTES = 4 << 20
-#: Words whose ids one worker keeps at hand.
-CACHED_WORDS = 1_500_000
+#: Memory for the words whose ids one worker keeps at hand, and what a word takes besides its characters and ids.
+CACHE_BYTES, WORD_BYTES = 64 << 20, 200
 LEVEL = 3
 
 SHARD_SCHEMA = (
@@ -67,7 +67,6 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         self.end = np.array([end_id], self.kind).tobytes()
         described = json.loads(tokenizer_json)
@@ -75,6 +74,7 @@ class WordEncoder:
         self.splits = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not described.get("normalizer")
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
+        self.held = 0
         self.marks: dict[str, bytes] = {"": b""}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -101,16 +101,17 @@ class WordEncoder:
 
     def serialized(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as packed integers."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.marks = {"": b""}
+        if self.held > CACHE_BYTES:
+            self.words, self.marks, self.held = {}, {"": b""}, 0
         starts, rests = [], []
         for text in texts:
             whole = not self.splits or WIDE_GAP.search(text)
             first, *rest = (text,) if whole else text.split(" ")
             starts.append(first)
             rests.append(rest)
-        self._learn(set(filterfalse(self.words.__contains__, chain.from_iterable(rests))))
+        new = set(filterfalse(self.words.__contains__, chain.from_iterable(rests)))
+        self._learn(new)
+        self.held += sum(WORD_BYTES + len(word) + len(self.words[word]) for word in new)
         return [start + b"".join(map(self.words.__getitem__, rest)) + self.end for start, rest in zip(self._ids(starts), rests, strict=True)]
 
 
@@ -120,7 +121,7 @@ def word_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
     return WordEncoder(tokenizer_json, end_id)
 
 
-def _text_slices(texts: pa.Array, characters: int = 2_000_000) -> Iterator[list[str]]:
+def _text_slices(texts: pa.Array, characters: int = 300_000) -> Iterator[list[str]]:
     """Texts in lists of bounded total length; a longer text comes alone."""
     held, size = [], 0
     for text in texts:
@@ -138,7 +139,7 @@ def train_dictionary(documents: DataFrame, tokenizer_json: str, end_id: int) ->
     """A zstandard dictionary from the serialized ids of about DICTIONARY_SAMPLE documents.
 
     The sample is the documents with the smallest hashes of their ids. With too
-    few documents to train on, the dictionary is their ids as they are.
+    few documents to train on, the dictionary is their ids as they are; without any it is empty.
     """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +155,8 @@ def train_dictionary(documents: DataFrame, tokenizer_json: str, end_id: int) ->
     total = documents.count()
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, total // DICTIONARY_SAMPLE))) == 0
     sample = documents.filter(chosen).select("text").limit(2 * DICTIONARY_SAMPLE).coalesce(1)
-    return bytes(sample.mapInArrow(train, "dictionary binary").first()[0])
+    trained = sample.mapInArrow(train, "dictionary binary").first()
+    return bytes(trained[0]) if trained else b""
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: int = 0) -> None:
@@ -162,7 +164,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
 
     Reads doc_id and text; other columns are ignored. A null text counts as
     empty, so it has the end id alone. Null ids come first. Rows that repeat an
-    id are all written, side by side.
+    id are all written, side by side. Very long texts are encoded whole, and an
+    empty table gives a store without documents. Text that looks like a special token of the
+    tokenizer gets its id, as the tokenizers library does by default.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

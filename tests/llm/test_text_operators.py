@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from editscape.llm import (
@@ -104,9 +105,9 @@ def test_stages_keep_clean_texts_that_share_an_id(spark):
 def test_tokens_round_trip(spark, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    texts = ["", None, "a  b\n c", "don't stop, ½ x² 中文 <|endoftext|>", words(1, 500)]
+    texts = ["", None, "a  b\n c", "don't stop, ½ x² 中文 <|endoftext|>", "a<|endoftext|>b <|endoftext|> c", words(1, 500)]
     token_store.write_tokens(table(spark, texts), str(tmp_path / "store"), tokenizer)
-    whole, start = token_store.word_encoder(tokenizer, 0).tokenizer, 0
+    whole, start = Tokenizer.from_str(tokenizer), 0
     for row, text in zip(token_store.read_tokens(spark, str(tmp_path / "store")).orderBy("doc_id").collect(), texts, strict=True):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
@@ -184,3 +185,16 @@ def test_main_text_of_page():
 @pytest.mark.parametrize("operator", [mixture.mix_sources, near_duplicates.near_duplicates, repeated_spans.remove_repeats, personal_data.personal_data, paragraph_sketch.compare_with_edits])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("count", [0, 60])
+def test_pipeline_runs_whole(spark, tmp_path, count):
+    """Extra columns that bear names used inside, nulls, copies, and a table without rows."""
+    english = "the cat and the dog were in the house with them and "
+    rows = [(k, english + words(k % 40, 40), "en", "ab"[k % 2], 1, 2, 3) for k in range(count)] + [(None, None, None, None, 1, 2, 3)] * min(count, 1)
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _copies int, _doc_id int, _source int")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, english + words(3, 40))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert all(row.doc_id % 40 != 3 for row in found)
+    assert (len({row.doc_id for row in found}) > 30) == bool(count)
