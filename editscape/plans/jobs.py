@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editscape.operators import approx, quality, rollups
+from editscape.operators import approx, country_links, hotspots, quality, redirects, rollups
 from editscape.operators import controversy as contro
 from editscape.operators.concentration import wiki_edit_concentration as edit_concentration
 from editscape.operators.geoip import geoip_country as resolve_ips
 from editscape.operators.geotags import sparse_geotag_pages as sparse_pages
 from editscape.operators.linked_conflicts import linked_conflicts as link_conflicts
 from editscape.operators.near_places import near_places
+from editscape.operators.retention import editor_retention as retained_editors
 from editscape.operators.revisions import revision_times
 from editscape.operators.undone_edits import country_undone_edits as undone_by_country
 from editscape.operators.yearly_controversy import yearly_controversy_scores as yearly_scores
@@ -315,6 +316,35 @@ def wiki_edit_concentration(spark: SparkSession, root: str) -> DataFrame:
     return edit_concentration(rollups.article_reg_edits(_data(spark, root).history.where("ns = 0")))
 
 
+def editor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many registered editors who started in one year still edit articles in each later year."""
+    return retained_editors(_data(spark, root).history.where("ns = 0"))
+
+
+def country_text_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Article text about each country at the end of every year, per edition."""
+    d = _data(spark, root)
+    return country_links.country_text_growth(d.inputs.dump_pages, d.inputs.dump_revisions, stored(d.article_country, "article-country"))
+
+
+def country_shared_editors(spark: SparkSession, root: str) -> DataFrame:
+    """Registered editors that every two countries have in common."""
+    d = _data(spark, root)
+    return country_links.country_shared_editors(rollups.article_reg_edits(d.history.where("ns = 0")), d.article_country)
+
+
+def merge_redirects(spark: SparkSession, root: str) -> DataFrame:
+    """Articles with the histories of all redirects that lead to them."""
+    d = _data(spark, root)
+    return redirects.merge_redirects(d.inputs.dump_pages, d.page_stats)
+
+
+def hexbin_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Getis-Ord scores of the edits of articles in each hexagon and around it."""
+    hexagons = _data(spark, root).layers.where(F.col("layer").isin("hexbins2", "hexbins5"))
+    return hotspots.hexbin_hotspots(hexagons, hexbin_article_density(spark, root))
+
+
 # catalog and data quality --------------------------------------------------------------
 def wiki_catalog_scan(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
