@@ -39,7 +39,7 @@ DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_SAMPLE = 1000
 SHARD_BYTES = 4 << 20
 #: Memory for the words whose ids one worker keeps at hand, and what a word takes besides its characters and ids.
-CACHE_BYTES, WORD_BYTES = 64 << 20, 200
+CACHE_BYTES, WORD_BYTES = 128 << 20, 200
 LEVEL = 3
 
 SHARD_SCHEMA = (
@@ -74,6 +74,7 @@ class WordEncoder:
         self.splits = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not described.get("normalizer")
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.held = 0
         self.marks: dict[str, bytes] = {"": b""}
 
@@ -100,9 +101,12 @@ class WordEncoder:
         self.words.update(zip(others, self._ids([" " + word for word in others]), strict=True))
 
     def serialized(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids and the end id, as packed integers."""
-        if self.held > CACHE_BYTES:
-            self.words, self.marks, self.held = {}, {"": b""}, 0
+        """Each text's ids and the end id, as packed integers.
+
+        Once words fill half the memory, those not used again by the time the other half is full are forgotten.
+        """
+        if self.held > CACHE_BYTES // 2:
+            self.words, self.older, self.marks, self.held = {}, self.words, {"": b""}, 0
         starts, rests = [], []
         for text in texts:
             whole = not self.splits or WIDE_GAP.search(text)
@@ -110,7 +114,9 @@ class WordEncoder:
             starts.append(first)
             rests.append(rest)
         new = set(filterfalse(self.words.__contains__, chain.from_iterable(rests)))
-        self._learn(new)
+        known = new & self.older.keys()
+        self.words.update((word, self.older[word]) for word in known)
+        self._learn(new - known)
         self.held += sum(WORD_BYTES + len(word) + len(self.words[word]) for word in new)
         return [start + b"".join(map(self.words.__getitem__, rest)) + self.end for start, rest in zip(self._ids(starts), rests, strict=True)]
 
