@@ -6,10 +6,14 @@ shorter context. With n occurrences of a context, the failure arc weighs
 PRIOR / (n + PRIOR), and an arc adds the word's own share to what the failure arc
 leads to. All sequences count, down to those that occur once.
 
-The automaton grows with the training text, so no process holds it. Its arcs are
-counts of sequences, spread by the sequences' hashes. Texts are read in blocks; a
-block asks each part of the automaton for the counts of its own sequences, and then
-adds up the logs of all its texts.
+A text is read once from left to right. In each state the next word's arc is taken
+if there is one; else the failure arc is, until a state has that arc. The logs of the
+weights on the way add up to the text's score.
+
+The automaton grows with the training text, so no process holds it. Its counts are
+spread by the sequences' hashes. Texts are read in blocks; a block asks for the counts
+of its own sequences and builds the states and arcs that its texts can reach. It sends
+one message for each part of the counts, and never more messages than it has sequences.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ END = np.uint64(0x9E3779B97F4A7C15)
 #: Text in a block, but for a single longer text, and tokens for which one part of the automaton answers.
 BLOCK_BYTES = 8_000_000
 PART_TOKENS = 1_500_000
+#: Tokens after which a long text is handed to a further reader.
+READER_TOKENS = 256
 
 _FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -97,7 +103,8 @@ def sequences(hashes: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> t
 
     Also returns, for each length, the tokens that end such a sequence within their
     text, and then the place of every one of these sequences in the distinct ones.
-    Keys of single words are odd, others even.
+    Keys of single words are odd. The last byte of longer sequences' keys tells only
+    their length, and so compresses away.
     """
     words = hashes[numbers]
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -105,11 +112,77 @@ def sequences(hashes: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> t
     for size in range(2, ORDER + 1):
         longer = _mixed((np.concatenate((longer[:1], longer[:-1])) ^ np.uint64(size)) * _FACTOR + words)
         ends.append(np.flatnonzero(place >= size - 1))
-        keys.append(longer[ends[-1]] & ~np.uint64(1))
+        keys.append(longer[ends[-1]] & ~np.uint64(255) | np.uint64(2 * size))
     distinct, where = _distinct(np.concatenate(keys))
     return distinct, ends, where
 
 
+class Automaton:
+    """States and arcs that the texts of a block can reach.
+
+    Both are numbered as the block's distinct sequences: a sequence is the arc for its
+    last word from the state of the words before, and is itself the state in which the
+    last two words, or the only one, were read. One more number stands for the root, the
+    state without words. The root has arcs for all words, also for those unseen in training.
+    """
+
+    def __init__(self, counts: np.ndarray, ends: list[np.ndarray], where: np.ndarray, total: int, distinct: int):
+        size, self.root = int(ends[0].size), len(counts)
+        self.arcs = np.full((ORDER, size), self.root, np.int32)  # by length of the state: the arc for each token of the texts
+        for length, (last, found) in enumerate(zip(ends, np.split(where, np.cumsum([len(e) for e in ends])[:-1]), strict=True)):
+            self.arcs[length, last] = found
+        self.known = np.append(counts > 0, False)
+        self.failure = np.full(self.root + 1, self.root)
+        self.target = np.arange(self.root + 1)
+        self.length = np.zeros(self.root + 1, np.int8)
+        occurrences = np.append(counts, 0)
+        self.failure_weight = np.log10(PRIOR / (occurrences + PRIOR))
+        chance = (occurrences + ADDED) / (total + ADDED * (distinct + 1))
+        self.length[self.arcs[0]] = 1
+        for length in range(1, ORDER):
+            last = ends[length]
+            arc, state, shorter = self.arcs[length, last], self.arcs[length - 1, last - 1], self.arcs[length - 1, last]
+            self.failure[arc] = shorter
+            chance[arc] = (occurrences[arc] + PRIOR * chance[shorter]) / (occurrences[state] + PRIOR)
+            self.length[arc] = length + 1
+        longest = self.length == ORDER
+        self.target[longest] = self.failure[longest]
+        unseen = ~self.known[self.target]
+        self.target[unseen] = self.root
+        self.length[self.root] = 0
+        self.weight = np.log10(chance)
+
+    def read(self, lengths: np.ndarray) -> np.ndarray:
+        """log10 probability of each text; texts are read side by side, a token of each at a time.
+
+        A long text has several readers. Each but the first starts ORDER - 1 tokens
+        early, without adding those up: no state knows more words than that.
+        """
+        readers = -(-lengths // READER_TOKENS)
+        text = np.repeat(np.arange(len(lengths)), readers)
+        nth = np.arange(len(text)) - np.repeat(np.cumsum(readers) - readers, readers)
+        begin = (np.cumsum(lengths) - lengths)[text] + nth * READER_TOKENS
+        end = np.minimum(begin + READER_TOKENS, np.cumsum(lengths)[text])
+        at = begin - np.where(nth > 0, ORDER - 1, 0)
+        order = np.argsort(at - end, kind="stable")  # longest first, so that those still reading stay in front
+        text, begin, end, at = text[order], begin[order], end[order], at[order]
+        steps, sums, state = end - at, np.zeros(len(text)), np.full(len(text), self.root)
+        for step in range(int(steps.max(initial=0))):
+            busy = int(np.searchsorted(-steps, -step))
+            now, here = state[:busy], at[:busy] + step
+            arc = self.arcs[self.length[now], here]
+            passed = np.zeros(busy)
+            lost = np.flatnonzero(~self.known[arc] & (now != self.root))
+            while len(lost):
+                passed[lost] += self.failure_weight[now[lost]]
+                now[lost] = self.failure[now[lost]]
+                arc[lost] = self.arcs[self.length[now[lost]], here[lost]]
+                lost = lost[~self.known[arc[lost]] & (now[lost] != self.root)]
+            sums[:busy] += np.where(here >= begin[:busy], passed + self.weight[arc], 0)
+            state[:busy] = self.target[arc]
+        return np.bincount(text, weights=sums, minlength=len(lengths))
+
+
 def _packed(values: np.ndarray) -> bytes:
     """64-bit numbers, compressed; equal bytes of all numbers lie together."""
     return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
@@ -206,20 +279,14 @@ def score_texts(documents: DataFrame, training: DataFrame | str) -> DataFrame:
         hashes, numbers, lengths = (np.frombuffer(block.column(k)[0].as_py(), kind) for k, kind in (("hashes", np.uint64), ("numbers", np.int32), ("lengths", np.int64)))
         _, ends, where = sequences(hashes, numbers, lengths)
         counts = counts.sort_by("part")
-        known = np.concatenate([_unpacked(data.as_py(), n.as_py()) for data, n in zip(counts.column("counts"), counts.column("n"), strict=True)]).astype(np.float64)[where]
-        begins = np.cumsum(lengths) - lengths
-        seen, at = known[: len(numbers)], len(numbers)
-        chance = (seen + ADDED) / (total + ADDED * (distinct + 1))
-        alone, n_known = np.add.reduceat(np.log10(chance), begins), np.add.reduceat((seen > 0).astype(np.int64), begins)
-        for last in ends[1:]:
-            found = np.zeros(len(numbers))
-            found[last] = known[at : at + len(last)]
-            at += len(last)
-            chance[last] = (found[last] + PRIOR * chance[last]) / (seen[last - 1] + PRIOR)
-            seen = found
+        counted = np.concatenate([_unpacked(data.as_py(), n.as_py()) for data, n in zip(counts.column("counts"), counts.column("n"), strict=True)]).astype(np.float64)
+        begins, seen = np.cumsum(lengths) - lengths, counted[where[: len(numbers)]]
+        alone = np.add.reduceat(np.log10((seen + ADDED) / (total + ADDED * (distinct + 1))), begins)
+        n_known = np.add.reduceat((seen > 0).astype(np.int64), begins)
+        scores = Automaton(counted, ends, where, total, distinct).read(lengths)
         rows = pa.ipc.open_stream(block.column("rows")[0].as_py()).read_all().combine_chunks()
         columns = [pc.struct_field(rows.column("_kept"), name) for name in kept]
-        new = [lengths, n_known, np.full(len(lengths), total, np.int64), alone, np.add.reduceat(np.log10(chance), begins)]
+        new = [lengths, n_known, np.full(len(lengths), total, np.int64), alone, scores]
         return pa.table([*columns, *map(pa.array, new)], names=[*kept, *"n_tokens n_known train_tokens base_score score".split()]).filter(rows.column("_scored"))
 
     schema = ", ".join([*[f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in kept], "n_tokens long, n_known long, train_tokens long, base_score double, score double"])

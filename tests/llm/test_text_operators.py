@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -140,6 +142,29 @@ def test_model_counts_rare_sequences(spark):
     assert (picked.n_tokens, picked.n_known, picked.train_tokens) == (4, 1, 400_100)
 
 
+def test_automaton_follows_failure_arcs():
+    """Probabilities by recursion over counted sequences; the longest text takes several readers."""
+    chosen = random.Random(8)
+    texts = [" ".join(chosen.choices("abcdefgh", [9, 7, 5, 3, 2, 1, 1, 1], k=k)) for k in (0, 1, 2, 3, 255, 256, 900, 40)]
+    lines = [tuple([*text.split(), "."]) for text in texts]
+    trained, counts = lines[:6], Counter()
+    for line in trained:
+        counts.update(line[k : k + size] for size in (1, 2, 3) for k in range(len(line) - size + 1))
+    total, distinct = sum(map(len, trained)), len({word for line in trained for word in line})
+
+    def chance(sequence):
+        if len(sequence) == 1:
+            return (counts[sequence] + 0.5) / (total + 0.5 * (distinct + 1))
+        return (counts[sequence] + 50 * chance(sequence[1:])) / (counts[sequence[:-1]] + 50)
+
+    hashes, numbers, lengths = backoff_model.tokens(pa.array(texts))
+    keys, ends, where = backoff_model.sequences(hashes, numbers, lengths)
+    of_training = np.repeat(np.arange(len(texts)) < 6, lengths)
+    known = np.bincount(where, weights=np.concatenate([of_training[k] for k in ends]), minlength=len(keys))
+    found = backoff_model.Automaton(known, ends, where, total, distinct).read(lengths)
+    assert found == pytest.approx([sum(np.log10(chance(line[max(0, k - 2) : k + 1])) for k in range(len(line))) for line in lines])
+
+
 def test_distinct_keys_that_share_upper_bits():
     chosen = np.random.default_rng(3)
     keys = chosen.integers(0, 40, 5000).astype(np.uint64) << np.uint64(11) | chosen.integers(0, 3, 5000).astype(np.uint64)
