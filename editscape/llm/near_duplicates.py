@@ -90,7 +90,7 @@ def forest_labels(found: np.ndarray, length: int) -> np.ndarray:
         part = values[begin : begin + 256, None] ^ seeds[0]
         part *= seeds[1] | np.uint32(1)
         np.minimum(least, part.min(axis=0), out=least)
-    labels = np.zeros(TREES, np.uint64)
+    labels = np.arange(TREES, dtype=np.uint64)
     for column in least.reshape(TREES, length).T:
         labels = _mixed(labels * np.uint64(31) + column + np.uint64(1))
     return labels
@@ -102,7 +102,8 @@ def connected(edges: DataFrame) -> DataFrame:
     Every round takes the smallest root among neighbours and then the root's own
     root, so long chains halve. Nodes without edges don't appear.
     """
-    both = stored(edges.filter("a != b").distinct().select("a", "b").unionByName(edges.filter("a != b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    ways = F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(edges.filter("a != b").select(F.explode(ways).alias("_way")).select("_way.a", "_way.b").distinct(), "links")
     roots = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).withColumnRenamed("a", "node"), "roots")
     while True:
         near = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
@@ -115,6 +116,18 @@ def connected(edges: DataFrame) -> DataFrame:
             return roots
 
 
+def candidates(labels: DataFrame) -> DataFrame:
+    """Clusters of texts that share labels, directly or through others: (node, root), from (node, label) rows.
+
+    Each text is tied to the first text of each of its labels. Tying all of those to the
+    smallest among them leaves about one edge for each text, however many labels agree.
+    """
+    hubs = labels.groupBy("label").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1").select("label", "hub")
+    met = labels.join(hubs, "label").groupBy("node").agg(F.collect_set("hub").alias("hubs"))  # no more than there are trees
+    tied = met.select(F.explode(F.array_union("hubs", F.array("node"))).alias("a"), F.least("node", F.array_min("hubs")).alias("b"))
+    return connected(tied)
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the texts of each pair of blocks; (node, near, links) rows."""
     for (_, one, other), group in sorted_groups(batches, ["cluster", "one", "other"]):
@@ -182,20 +195,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     signed = stored(hashed.select("doc_id", "node", "text").mapInArrow(sign, "doc_id long, node string, size long, labels array<long>"), "signatures")
     texts = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("size").alias("size"))
-    labels = signed.select("node", F.posexplode("labels").alias("tree", "label")).distinct()
-    hubs = labels.groupBy("tree", "label").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    clusters = connected(labels.join(hubs, ["tree", "label"]).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    # Numbers stand for texts here: should two texts share one, their clusters are merely compared together.
+    labels = signed.groupBy("node").agg(F.first("labels").alias("labels")).select(F.xxhash64("node").alias("node"), F.explode("labels").alias("label"))
+    clusters = candidates(labels).select(F.col("node").alias("_number"), F.col("root").alias("cluster"))
 
-    members = stored(clusters.join(texts, "node").select("node", F.col("root").alias("cluster"), "doc_id", "copies", "size"), "clusters")
+    members = stored(texts.join(clusters, F.xxhash64("node") == F.col("_number")).select("node", "cluster", "doc_id", "copies", "size"), "clusters")
     extent = members.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_WORDS)).cast("int").alias("blocks"))
     blocked = members.join(extent, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    meetings = blocked.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meetings = meetings.select("node", "doc_id", "copies", "cluster", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
-    # One document stands for each text, found by its id and text; repeated rows are dropped with the text still a hash.
-    wanted = blocked.select(F.col("node").alias("_node"), F.col("doc_id").alias("_doc_id"))
-    chosen = hashed.join(wanted, (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi")
-    chosen = chosen.groupBy("node").agg(F.first("text").alias("text"))
-    ready = meetings.join(chosen, "node").select("cluster", "one", "other", "node", "block", "copies", "text")
+    # One document stands for each text, found by its id and text. Repeated rows merge before they are sent.
+    row = F.concat_ws(":", "node", "doc_id").alias("row")
+    chosen = hashed.groupBy(row).agg(F.first("text").alias("text")).join(blocked.select(row, "node", "copies", "cluster", "blocks", "block"), "row")
+    ready = chosen.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    ready = ready.select("cluster", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "node", "block", "copies", "text")
     ready = ready.repartition("cluster", "one", "other").sortWithinPartitions("cluster", "one", "other")
     links = stored(ready.mapInArrow(_links, "node string, near string, links long"), "near")
 
