@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from editscape.llm.common import bucket_of, range_splits, shuffle_partitions
 
-#: Long lines are cut after punctuation once a piece has this many characters.
-PIECE = re.compile(r"[^\n]{120}[^\n]*?[.!?;,|] |[^\n]+")
+#: Long lines are cut after punctuation once a piece has 120 characters, and before its length outgrows LENGTH_BITS.
+PIECE = re.compile(r"[^\n]{120}[^\n]{0,65000}?[.!?;,|] |[^\n]{1,65535}")
 SMALLEST = 8
 LENGTH_BITS = 16
 MASK = (1 << 64) - 1
@@ -46,7 +46,7 @@ def digests(text: str) -> dict[int, int]:
     for piece in PIECE.findall(text):
         again = seen[piece]
         seen[piece] = again + 1
-        length = min(len(piece), (1 << LENGTH_BITS) - 1)
+        length = len(piece)
         found[(xxhash.xxh3_64_intdigest(piece.encode("utf-8", "surrogatepass"), again) >> LENGTH_BITS << LENGTH_BITS) | length] = length
     return found
 
