@@ -19,6 +19,8 @@ from editscape.llm.common import row_key
 #: 1 for words that are hashed, 0 for words that may differ.
 MASKS = ("1101100111", "1110011011", "1011110101")
 SPAN = len(MASKS[0])
+#: Items with fewer words than a mask must agree in full; those with fewer than this many must be all of a text.
+SHORTEST_PASSAGE = 5
 #: Words compared around a hit, and the share of them that must agree.
 COMPARED = 20
 AGREEMENT = 0.8
@@ -44,6 +46,21 @@ def _hashed(rows: DataFrame, words: str, position: str) -> DataFrame:
     return spread.withColumn("_hash", F.explode(F.array(*hashes))).drop("_window")
 
 
+def _short_items(rows: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """Places where items with fewer words than a mask stand word for word; one table for each length that occurs."""
+    found = []
+    short = items.filter(F.size("item_words").between(1, SPAN - 1))
+    for (length,) in short.select(F.size("item_words")).distinct().collect():  # at most SPAN - 1 lengths
+        if length < SHORTEST_PASSAGE:
+            windows = rows.filter(F.size("words") == length).select("doc_id", "_text", F.lit(0).alias("at"), F.col("words").alias("window"))
+        else:
+            passages = F.expr(f"transform(sequence(1, size(words) - {length - 1}), start -> slice(words, start, {length}))")
+            windows = rows.filter(F.size("words") >= length).select("doc_id", "_text", F.posexplode(passages).alias("at", "window"))
+        same = windows.join(short, F.col("window") == F.col("item_words"))
+        found.append(same.select("doc_id", "_text", "item_id", "at", F.lit(length).alias("same")).distinct().select("doc_id", "item_id", "at", "same"))
+    return found
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold passages of the benchmark: (doc_id, item_id, n_hits, matched_words, first_word).
 
@@ -52,7 +69,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``matched_words`` the most words that agree around one of them, ``first_word``
     is where the first one begins. Clean documents have no row.
 
-    Null and empty texts hold nothing. Items shorter than a mask can't be found.
+    Null and empty texts hold nothing. Items of five to nine words are found where
+    they stand word for word, shorter ones where they are a whole text.
     Rows that share a doc_id are reported together. A large benchmark is joined
     in several parts of a fixed size, each with all documents.
     """
@@ -74,6 +92,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     placed = found.groupBy("doc_id", "_text", "item_id", "_item", "at", "item_at").agg(*stretches)
     same = F.size(F.filter(F.zip_with("words", "item_words", lambda a, b: a == b), lambda equal: equal))
     agreeing = placed.select("doc_id", "item_id", "at", same.alias("same"), F.size("words").alias("length")).filter(F.col("same") >= AGREEMENT * F.col("length"))
+    agreeing = reduce(DataFrame.unionByName, _short_items(rows, items), agreeing.drop("length"))
     return agreeing.groupBy("doc_id", "item_id").agg(
         F.count("*").alias("n_hits"), F.max("same").cast("long").alias("matched_words"), F.min("at").cast("long").alias("first_word")
     )

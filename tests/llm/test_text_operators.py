@@ -76,6 +76,26 @@ def test_near_duplicates_form_classes(spark):
     assert [rows[k].links for k in range(6)] == [2, 2, 2, 0, 1, 1]
 
 
+def test_near_duplicates_match_all_pairs(spark):
+    """Links and classes of texts with 0 to 12 changed words against every pair's exact similarity."""
+    texts, chosen = [], random.Random(21)
+    for group in range(12):
+        base = words(100 + group, 120).split()
+        for changes in range(0, 13, 2):
+            text = list(base)
+            for place in chosen.sample(range(120), changes):
+                text[place] = "zz"
+            texts.append(" ".join(text))
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(116)} for text in texts]
+    links = [{b for b in range(len(sets)) if a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])} for a in range(len(sets))]
+    classes = list(range(len(sets)))
+    for _ in sets:
+        classes = [min([classes[a], *(classes[b] for b in links[a])]) for a in range(len(sets))]
+    rows = {r.doc_id: r for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert sum(map(len, links)) > 20
+    assert [(rows[k].class_id, rows[k].links) for k in range(len(texts))] == [(classes[k], len(links[k])) for k in range(len(texts))]
+
+
 def test_one_of_each_class_keeps_texts_that_share_an_id(spark):
     one, other, third = words(11, 80), words(12, 80), words(13, 80)
     rows = [(None, one), (None, other), (None, one), (1, other), (2, third), (2, third), (2, words(14, 80)), (3, None), (3, "")]
@@ -92,6 +112,13 @@ def test_benchmark_passage_with_substitutions(spark):
     assert [(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()] == [(0, 1)]
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    docs = table(spark, ["so One two, three four five six", "one two three four six five", "Yes.", "yes and no", "one two three four five one two three four five", None])
+    benchmark = spark.createDataFrame([(1, "one two three four five"), (2, "yes"), (3, "")], "item_id long, text string")
+    found = {tuple(row) for row in decontaminate.contaminated(docs, benchmark).collect()}
+    assert found == {(0, 1, 1, 5, 1), (2, 2, 1, 1, 0), (4, 1, 2, 5, 0)}
+
+
 def test_stages_keep_clean_texts_that_share_an_id(spark):
     english = "the cat and the dog were in the house with them"
     passage = words(7, 30)
@@ -202,6 +229,13 @@ def test_sketches_recover_differences():
     assert paragraph_sketch.compare(paragraph_sketch.fingerprint(one), paragraph_sketch.fingerprint("")) == 0.0
 
 
+def test_sketches_count_all_of_a_very_long_line():
+    for line in ("x" * 200_000, "x" * 70_000 + ". " + "y" * 90_000, "word, " * 30_000):
+        pieces = paragraph_sketch.PIECE.findall(line)
+        assert "".join(pieces) == line
+        assert sum(paragraph_sketch.digests(line).values()) == len(line)
+
+
 def test_main_text_of_page():
     page = "<body><nav>menu</nav><article><h1>A &amp; B</h1><p>one  <b>two<p>three</article><div class='comments'>no</div><footer>end</footer>"
     assert [text for _, text, _ in page_text.blocks(page)] == ["A & B", "one two", "three"]
