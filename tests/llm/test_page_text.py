@@ -31,6 +31,14 @@ def test_repeated_text_of_articles_stays(spark):
     assert [found[k] for k in range(31)] == [*(f"T{k}\nthe same" for k in range(30)), "Z\nanother"]
 
 
+def test_template_within_articles_is_learned(spark):
+    """Every article holds an appeal that no name or element tells apart; one page quotes it elsewhere."""
+    appeal = "<div class=x>Support us</div>"
+    pages = [("http://a.example/", f"<article><h1>T{k}</h1><p>first {k}</p>{appeal}<p>last {k}</p></article>") for k in range(30)]
+    found = extracted(spark, [*pages, ("http://a.example/", "<article><h1>Z</h1><p>Support us</p></article>"), ("http://b.example/", f"<main>{appeal}</main>")])
+    assert [found[k] for k in range(32)] == [*(f"T{k}\nfirst {k}\nlast {k}" for k in range(30)), "Z\nSupport us", "Support us"]
+
+
 def test_names_are_judged_as_a_whole():
     def texts(name: str) -> list[str]:
         return [text for _, text, _ in page_text.blocks(f'<div class="{name}">a</div>')]
