@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscape.functions.time import revision_time
+from editscape.session import by_edition
 
 REVISIONS_HEADER = ["ns", "pageid", "revisionid", "contributorid", "iso2", "timestamp"]
 SCORES_HEADER = ["ns", "pageid", "controversy"]
@@ -23,7 +24,7 @@ _SCORES_CSV_SCHEMA = "ns int, pageid bigint, controversy bigint"
 
 def _write(df: DataFrame, path: str) -> None:
     (
-        df.repartitionByRange("wiki", "pageid")
+        by_edition(df)
         .write.partitionBy("wiki")
         .option("header", True)
         .option("compression", "gzip")

@@ -15,7 +15,7 @@ from editscape.plans.dump_load import load_dump_files
 from editscape.plans.load import EditionLoadError, store_for
 from editscape.plans.store import QUARANTINE
 from editscape.plans.update import update_editions
-from editscape.sources.csv_io import read_revisions_csv, write_revisions_csv
+from editscape.sources.csv_io import read_revisions_csv, write_revisions_csv, write_scores_csv
 
 NAMESPACE = "http://www.mediawiki.org/xml/export-0.10/"
 
@@ -171,10 +171,17 @@ def test_reports_of_a_store(spark):
 
 
 def test_revision_export_bytes(spark, tmp_path):
-    rows = spark.createDataFrame([("w", 0, 1, 2, "NA", "2020-01-02 03:04:05"), ("w", 1, 3, 4, 0, "2020-01-02 00:00:00")], "wiki string, ns int, page long, revision long, contributor long, iso2 string, timestamp string")
+    rows = spark.createDataFrame([("w", 0, 1, 2, None, "NA", "2020-01-02 03:04:05"), ("w", 1, 3, 4, 0, None, "2020-01-02 00:00:00")], "wiki string, ns int, page long, revision long, contributor long, iso2 string, timestamp string")
     rows = rows.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
     write_revisions_csv(rows.coalesce(1), str(tmp_path / "csv"))
     text = "".join(gzip.decompress(path.read_bytes()).decode() for path in (tmp_path / "csv" / "wiki=w").glob("*.gz"))
     lines = text.splitlines()
     assert sorted(set(lines), reverse=True) == ["ns,pageid,revisionid,contributorid,iso2,timestamp", '1,3,4,0,,"2020-01-02T00:00:00Z"', '0,1,2,,"NA","2020-01-02T03:04:05Z"']
     assert sorted(map(tuple, read_revisions_csv(spark, str(tmp_path / "csv")).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_small_editions_are_written_as_one_file_each(spark, tmp_path):
+    """Rows of two editions come from eight tasks; each edition still has a single file."""
+    rows = spark.range(0, 4000, 1, 8).select(F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("wiki"), F.lit(0).alias("ns"), F.col("id").alias("page"), F.col("id").alias("controversy_score"))
+    write_scores_csv(rows, str(tmp_path / "scores"))
+    assert [len(list((tmp_path / "scores" / f"wiki={wiki}").glob("*.gz"))) for wiki in "ab"] == [1, 1]
