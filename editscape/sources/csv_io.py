@@ -77,19 +77,16 @@ def _csv_time(text: F.Column) -> F.Column:
 def read_revisions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed revision rows from exported CSV; empty fields and ``""`` are NULL, ``NA`` stays text."""
     raw = _reader(spark, _REVISIONS_CSV_SCHEMA).csv(path)
-    ts = F.trim(F.col("timestamp"), F.lit("\r"))
-    bad_time = F.col("timestamp").isNotNull() & _csv_time(ts).isNull()
-    checked = raw.withColumn(
-        "timestamp", F.when(bad_time, F.raise_error(F.concat(F.lit("malformed timestamp: "), F.col("timestamp")))).otherwise(ts)
-    )
-    return checked.select(
+    text = F.col("timestamp")
+    bad_time = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("malformed timestamp: "), text)).cast("timestamp_ntz"))
+    return raw.select(
         "wiki",
         "ns",
         F.col("pageid").alias("page"),
         F.col("revisionid").alias("revision"),
         F.col("contributorid").alias("contributor"),
         F.nullif(F.col("iso2"), F.lit("")).alias("iso2"),
-        _csv_time(F.col("timestamp")).alias("timestamp"),
+        F.coalesce(_csv_time(F.trim(text, F.lit("\r"))), bad_time).alias("timestamp"),
     )
 
 
