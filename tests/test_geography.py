@@ -105,3 +105,12 @@ def test_geotag_tuples_keep_empty_fields(spark):
     dump = spark.createDataFrame([("w", 1, bytearray(line.encode()))], "wiki string, line_no long, line binary")
     reasons = [r.reason for r in classify_tuples(geotag_tuples(dump)).orderBy("position").collect()]
     assert reasons == [None, "gt_lat", "field_count", "field_count"]
+
+
+def test_geotag_tuples_are_cut_into_fields_once(spark):
+    """The typed fields of a tuple share one cut; repeating it for each use took most of a load's time."""
+    from editscape.sources.geotag_dump import FIELD_PATTERN, parsed_geotags
+
+    dump = spark.range(1).selectExpr("string(id) AS wiki", "id AS line_no", "binary(string(id)) AS line")
+    plan = parsed_geotags(dump)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(FIELD_PATTERN) == 1
