@@ -18,6 +18,9 @@ from editscape.session import by_edition
 REVISIONS_HEADER = ["ns", "pageid", "revisionid", "contributorid", "iso2", "timestamp"]
 SCORES_HEADER = ["ns", "pageid", "controversy"]
 
+#: Bytes from which on a file is worth a task of its own: what Spark counts for opening any file.
+LARGE_FILE = 4 << 20
+
 _REVISIONS_CSV_SCHEMA = "ns int, pageid bigint, revisionid bigint, contributorid bigint, iso2 string, timestamp string"
 _SCORES_CSV_SCHEMA = "ns int, pageid bigint, controversy bigint"
 
@@ -59,14 +62,26 @@ def write_scores_csv(scores: DataFrame, path: str) -> None:
     _write(scores.select("wiki", "ns", F.col("page").alias("pageid"), F.col("controversy_score").alias("controversy")), path)
 
 
-def _reader(spark: SparkSession, schema: str):
-    return (
+def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Rows of all exported files under ``path``; large files are read apart from small ones.
+
+    Spark packs files into tasks by size plus a fixed cost for each. Read together, the many
+    small editions raise the size of a pack until one task gets most large files, and gzip files can't be split.
+    """
+    reader = (
         spark.read.schema(schema + ", wiki string")
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .option("nullValue", "")
+        .option("basePath", path)
     )
+    sizes = {row.path: row.length for row in spark.read.format("binaryFile").load(path).select("path", "length").collect()}
+    large = [name for name, size in sizes.items() if size >= LARGE_FILE]
+    small = [name for name, size in sizes.items() if size < LARGE_FILE]
+    if not (large and small):
+        return reader.csv(path)
+    return reader.csv(large).unionByName(reader.csv(small))
 
 
 def _csv_time(text: F.Column) -> F.Column:
@@ -76,7 +91,7 @@ def _csv_time(text: F.Column) -> F.Column:
 
 def read_revisions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed revision rows from exported CSV; empty fields and ``""`` are NULL, ``NA`` stays text."""
-    raw = _reader(spark, _REVISIONS_CSV_SCHEMA).csv(path)
+    raw = _read(spark, _REVISIONS_CSV_SCHEMA, path)
     text = F.col("timestamp")
     bad_time = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("malformed timestamp: "), text)).cast("timestamp_ntz"))
     return raw.select(
@@ -92,5 +107,5 @@ def read_revisions_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed score rows from exported CSV."""
-    raw = _reader(spark, _SCORES_CSV_SCHEMA).csv(path)
+    raw = _read(spark, _SCORES_CSV_SCHEMA, path)
     return raw.select("wiki", "ns", F.col("pageid").alias("page"), F.col("controversy").alias("controversy_score"))

@@ -15,7 +15,7 @@ from editscape.plans.dump_load import load_dump_files
 from editscape.plans.load import EditionLoadError, store_for
 from editscape.plans.store import QUARANTINE
 from editscape.plans.update import update_editions
-from editscape.sources.csv_io import read_revisions_csv, write_revisions_csv, write_scores_csv
+from editscape.sources.csv_io import read_revisions_csv, read_scores_csv, write_revisions_csv, write_scores_csv
 
 NAMESPACE = "http://www.mediawiki.org/xml/export-0.10/"
 
@@ -185,3 +185,14 @@ def test_small_editions_are_written_as_one_file_each(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 8).select(F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("wiki"), F.lit(0).alias("ns"), F.col("id").alias("page"), F.col("id").alias("controversy_score"))
     write_scores_csv(rows, str(tmp_path / "scores"))
     assert [len(list((tmp_path / "scores" / f"wiki={wiki}").glob("*.gz"))) for wiki in "ab"] == [1, 1]
+
+
+def test_large_exported_files_are_read_by_tasks_of_their_own(spark, tmp_path, monkeypatch):
+    """Three large editions among forty small ones don't end up in one task."""
+    monkeypatch.setattr("editscape.sources.csv_io.LARGE_FILE", 2000)
+    sizes = spark.createDataFrame([(f"small{k}", 1) for k in range(40)] + [(f"large{k}", 5000) for k in range(3)], "wiki string, pages int")
+    rows = sizes.selectExpr("wiki", "0 as ns", "explode(sequence(1L, cast(pages as long))) as page", "0L as controversy_score")
+    write_scores_csv(rows, str(tmp_path / "scores"))
+    found = read_scores_csv(spark, str(tmp_path / "scores"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+    assert found.where("wiki like 'large%'").select(F.spark_partition_id()).distinct().count() == 3
