@@ -32,7 +32,8 @@ def update_editions(store: EditionStore, pages: DataFrame, history: DataFrame, i
     loaded = [row.wiki for row in store.current().where("relation = 'stored_revisions'").select("wiki").collect()]
     known = F.col("wiki").isin(loaded)
     pages, history = distinct_pages(pages.where(known)), history.where(known)
-    new = stored(history.join(store.read("stored_revisions").select("wiki", "page", "revision"), ["wiki", "page", "revision"], "left_anti"), "new-revisions")
+    rows = history.select("wiki", "ns", "page", "revision", "contributor", "ip", "timestamp")
+    new = stored(rows.join(store.read("stored_revisions").select("wiki", "page", "revision"), ["wiki", "page", "revision"], "left_anti"), "new-revisions")
     scores = store.read("page_controversy")
     unscored = pages.select("wiki", F.col("page_id").alias("page")).join(scores, PAGE, "left_anti")
     touched = stored(new.select(*PAGE).unionByName(unscored).distinct(), "touched-pages")
