@@ -165,3 +165,14 @@ def test_history_moves_revisions_once(spark):
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("REPARTITION_BY_COL" in line for line in moved) == 1
     assert len(moved) <= 3  # one of the revisions, the others of the pages
+
+
+def test_stored_history_numbers_texts_within_their_page(spark):
+    """Equal texts of a page share a number, hidden ones stay null, and scores are those of the hashes."""
+    from editscape.operators.revisions import number_texts
+
+    history = _history(spark, [_parse("A:s A:s B:s A:s B:s C:s B:s"), _parse("A:x B:- C:s D:x")])
+    numbered = number_texts(history)
+    assert [r.sha1 for r in numbered.where("page = 1").orderBy("seq").collect()] == [1, None, 7, 1]
+    scores = [Controversy(rows).page_scores.collect() for rows in (history, numbered)]
+    assert scores[0] == scores[1] and scores[0][0].controversy_score == 6
