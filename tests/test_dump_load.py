@@ -195,4 +195,5 @@ def test_large_exported_files_are_read_by_tasks_of_their_own(spark, tmp_path, mo
     write_scores_csv(rows, str(tmp_path / "scores"))
     found = read_scores_csv(spark, str(tmp_path / "scores"))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
-    assert found.where("wiki like 'large%'").select(F.spark_partition_id()).distinct().count() == 3
+    tasks = found.select("wiki", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({row.task for row in tasks if row.wiki.startswith("large")}) == 3
