@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscape.operators.revisions import distinct_pages
+from editscape.session import task_count
 
 REVISION_REQUIRED = ["ns", "page_id", "rev_id", "rev_timestamp"]
 GEOTAG_REQUIRED = ["gt_id", "gt_page_id", "gt_globe", "gt_primary"]
@@ -26,9 +27,14 @@ def _violations(rows: DataFrame, relation: str, key1: str, key2: str | None, req
 
 
 def revision_violations(pages: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Repeated (wiki, page, revision) keys and missing required values of raw revision rows."""
+    """Repeated (wiki, page, revision) keys and missing required values of raw revision rows.
+
+    Nearly every key occurs once, so counting ahead of the shuffle saves nothing and fills the memory of
+    its tasks. Rows are brought together by page first, in tasks of a bounded number of rows.
+    """
     ns = distinct_pages(pages).select("wiki", "page_id", "ns")
-    rows = revisions.select("wiki", "page_id", "rev_id", "rev_timestamp").join(ns, ["wiki", "page_id"], "left")
+    rows = revisions.select("wiki", "page_id", "rev_id", "rev_timestamp").repartition(task_count(revisions), "wiki", "page_id")
+    rows = rows.join(ns, ["wiki", "page_id"], "left")
     return _violations(rows, "stored_revisions", "page_id", "rev_id", REVISION_REQUIRED)
 
 
