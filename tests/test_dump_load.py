@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from editscape.operators.revisions import page_stats
 from editscape.plans import load
 from editscape.plans.dump_load import load_dump_files
 from editscape.plans.load import EditionLoadError, store_for
+from editscape.plans.relations import WikiData
 from editscape.plans.store import QUARANTINE
 from editscape.plans.update import update_editions
 from editscape.sources.csv_io import read_revisions_csv, read_scores_csv, write_revisions_csv, write_scores_csv
+from editscape.sources.geotag_dump import geotag_tuple_quarantine
 
 NAMESPACE = "http://www.mediawiki.org/xml/export-0.10/"
 
@@ -197,3 +200,26 @@ def test_large_exported_files_are_read_by_tasks_of_their_own(spark, tmp_path, mo
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
     tasks = found.select("wiki", F.spark_partition_id().alias("task")).distinct().collect()
     assert len({row.task for row in tasks if row.wiki.startswith("large")}) == 3
+
+
+def test_stored_geotag_tuples_replace_the_dump(spark):
+    """Geotags and tuples that can't be read are the same from stored tuples, without cutting dump lines again."""
+    line = "INSERT INTO `geo_tags` VALUES (1,2,'earth',1,1.5,2.5,10,'city','Made up, for this test',NULL,NULL),(3,'no geotag');"
+    dump = spark.createDataFrame([("w", 1, bytearray(line.encode()))], "wiki string, line_no int, line binary")
+    tables = SimpleNamespace(geotag_dump=dump)
+    plain, kept = WikiData(spark, inputs=tables), WikiData(spark, inputs=tables)
+    tuples = kept.keep_geotag_tuples()
+    assert kept.geo_tags.collect() == plain.geo_tags.collect() and kept.geo_tags.count() == 1
+    assert geotag_tuple_quarantine(tuples).collect() == geotag_tuple_quarantine(dump).collect() != []
+    assert "regexp" not in kept.geo_tags._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_read_from_an_export_are_stored_where_they_are(spark, tmp_path):
+    """An edition's exported file becomes one stored file without being moved."""
+    rows = spark.createDataFrame([(wiki, 0, page, page) for wiki in "ab" for page in range(50)], "wiki string, ns int, page long, controversy_score long")
+    write_scores_csv(rows, str(tmp_path / "scores"))
+    store = store_for(spark, "gathered")
+    store.replace("page_controversy", read_scores_csv(spark, str(tmp_path / "scores")), ["a", "b"], gathered=True)
+    found = store.read("page_controversy")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+    assert len(found.inputFiles()) == 2
